@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_YEAR = 1990
@@ -89,24 +89,40 @@ def uniform01(seed: int, *keys: str | Column) -> Column:
     return (F.pmod(h, F.lit(1 << 53)).cast("double")) / float(1 << 53)
 
 
-def rank_by_frequency(tokens: str | Column, k: int) -> Column:
-    """Distinct tokens by descending count, ties by first occurrence, at most ``k``.
+_RUN_SEP = "\u0001"
 
-    ``tokens`` is an array in occurrence order. The result is an array that can
-    be sliced into null-padded slots with :func:`slots`.
+
+def with_frequency_rank(df: DataFrame, tokens: str, out: str, k: int) -> DataFrame:
+    """Add ``out``: distinct ``tokens`` by descending count, ties by first occurrence, at most ``k``.
+
+    ``tokens`` is an array column in occurrence order. Each token is keyed as
+    ``token + U+0001 + zero-padded index`` and the keys are sorted natively, so
+    equal tokens form runs ordered by first occurrence and a run's length is the
+    token's count. Cost per row is one native sort and a linear scan instead of
+    one pass over the array per distinct token. The sorted keys and run starts
+    are separate projections so that lambdas read them instead of recomputing
+    them. Tokens must not contain U+0001.
     """
-    t = col(tokens)
-    distinct = F.array_distinct(t)
-    keyed = F.transform(
-        distinct,
-        lambda g, i: F.struct(
-            (-F.size(F.filter(t, lambda x: x == g))).alias("c"),
-            i.alias("i"),
-            g.alias("g"),
-        ),
-    )
-    ranked = F.transform(F.array_sort(keyed), lambda s: s["g"])
-    return F.slice(ranked, 1, k)
+    t = F.col(tokens)
+    keyed = F.transform(t, lambda x, i: F.concat(x, F.lit(_RUN_SEP), F.lpad(i.cast("string"), 10, "0")))
+    step1 = df.withColumn("_rk_sorted", F.array_sort(keyed))
+    s = F.col("_rk_sorted")
+    n = F.size(s)
+
+    def tok(e: Column) -> Column:
+        return F.substring_index(e, _RUN_SEP, 1)
+
+    idx = F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0)))
+    step2 = step1.withColumn("_rk_starts", F.filter(
+        idx, lambda i: (i < n) & ((i == 0) | (tok(F.get(s, i)) != tok(F.get(s, i - 1))))))
+    starts = F.col("_rk_starts")
+    runs = F.transform(starts, lambda st, r: F.struct(
+        (st - F.coalesce(F.get(starts, r + 1), n)).alias("c"),
+        F.substring_index(F.get(s, st), _RUN_SEP, -1).cast("int").alias("i"),
+        tok(F.get(s, st)).alias("g"),
+    ))
+    ranked = F.slice(F.transform(F.array_sort(runs), lambda x: x["g"]), 1, k)
+    return step2.withColumn(out, ranked).drop("_rk_sorted", "_rk_starts")
 
 
 def in_vocab_index(c: str | Column, vocab: Sequence[str], missing: int = -1) -> Column:

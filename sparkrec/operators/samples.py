@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkrec import schemas
+from sparkrec.schemas import GENRES
 from sparkrec.functions.core import (
-    clean_title, mean_from_sums, pipe_tokens, rank_by_frequency, release_year,
+    clean_title, mean_from_sums, pipe_tokens, release_year,
     round2, sample_std_from_sums,
 )
 from sparkrec.operators.history import BLOCK, HALO, blocked_window_input
@@ -124,6 +125,75 @@ def attach_items(rows: DataFrame, dims: DataFrame) -> DataFrame:
     })
 
 
+_KEY_STRIDE = 1024
+
+
+def top_genres_in_frame(df: DataFrame, n: int, k: int, vocab=GENRES) -> DataFrame:
+    """Add ``_top_genres``: the ``k`` most frequent genre tokens of liked rows in the frame.
+
+    The frame is the previous ``n`` rows of the same (user, block), as in
+    :func:`user_history`; ties go to the token seen first (oldest row, then
+    position in the genre string). Needs ``label`` and ``_genres``.
+
+    Counting is incremental instead of re-reading the frame for every row: for
+    each vocabulary genre a running count gives the frame count as
+    ``cum(p-1) - cum(p-n-1)``, and a reverse running minimum gives the first
+    occurrence at or after the frame start. Tokens outside the vocabulary are
+    rare; they are collected over the frame and counted directly.
+    """
+    part = Window.partitionBy("user_id", BLOCK)
+    asc = part.orderBy(*[F.col(c).asc_nulls_first() for c in SAMPLE_ORDER])
+    desc = part.orderBy(*[F.col(c).desc_nulls_last() for c in SAMPLE_ORDER])
+    running = asc.rowsBetween(Window.unboundedPreceding, 0)
+    frame = asc.rowsBetween(-n, -1)
+    toks = F.when(F.col("label") == 1, F.coalesce(F.col("_genres"), F.array().cast("array<string>"))) \
+        .otherwise(F.array().cast("array<string>"))
+    vocab_arr = F.array(*[F.lit(g) for g in vocab])
+
+    stage_a = df.withColumn("_tk", toks).withColumn("_pos", F.row_number().over(asc).cast("long"))
+    pos_key = F.col("_pos") * _KEY_STRIDE
+    def occurrences(g: str) -> F.Column:
+        return F.size(F.filter("_tk", lambda x: x == F.lit(g)))
+
+    counts = {f"_c{i}": occurrences(g) for i, g in enumerate(vocab)}
+    stage_a = stage_a.withColumns(counts)
+    stage_a = stage_a.withColumns({f"_cum{i}": F.sum(f"_c{i}").over(running) for i in range(len(vocab))})
+    stage_a = stage_a.withColumn("_other", F.filter(
+        F.transform("_tk", lambda x, j: F.struct((pos_key + j).alias("key"), x.alias("tok"))),
+        lambda s: ~F.array_contains(vocab_arr, s["tok"])))
+
+    first_key = {
+        f"_nx{i}": F.min(F.when(F.col(f"_c{i}") > 0,
+                                pos_key + F.array_position("_tk", F.lit(g)) - 1)).over(
+            desc.rowsBetween(Window.unboundedPreceding, 0))
+        for i, g in enumerate(vocab)
+    }
+    stage_b = stage_a.withColumns(first_key)
+
+    zero = F.lit(0).cast("long")
+    stage_c = stage_b.withColumns({
+        **{f"_fc{i}": F.coalesce(F.lag(f"_cum{i}", 1).over(asc), zero)
+           - F.coalesce(F.lag(f"_cum{i}", n + 1).over(asc), zero) for i in range(len(vocab))},
+        **{f"_ff{i}": F.coalesce(F.lag(f"_nx{i}", n).over(asc), F.first(f"_nx{i}").over(running))
+           for i in range(len(vocab))},
+        "_oth": F.flatten(F.collect_list("_other").over(frame)),
+    })
+    vocab_runs = F.filter(F.array(*[
+        F.struct((-F.col(f"_fc{i}")).alias("c"), F.col(f"_ff{i}").alias("key"), F.lit(g).alias("g"))
+        for i, g in enumerate(vocab)]), lambda r: r["c"] < 0)
+    other_runs = F.transform(
+        F.array_distinct(F.transform("_oth", lambda s: s["tok"])),
+        lambda g: F.struct(
+            (-F.size(F.filter("_oth", lambda s: s["tok"] == g))).cast("long").alias("c"),
+            F.array_min(F.transform(F.filter("_oth", lambda s: s["tok"] == g),
+                                    lambda s: s["key"])).alias("key"),
+            g.alias("g")))
+    ranked = F.slice(F.transform(F.array_sort(F.concat(vocab_runs, other_runs)), lambda r: r["g"]), 1, k)
+    helper_cols = (["_tk", "_pos", "_other", "_oth"]
+                   + [f"_{p}{i}" for p in ("c", "cum", "nx", "fc", "ff") for i in range(len(vocab))])
+    return stage_c.withColumn("_top_genres", ranked).drop(*helper_cols)
+
+
 def user_history(df: DataFrame, n: int = HISTORY_ROWS,
                  block_rows: int | None = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Add the trailing-history columns over each user's previous ``n`` rows.
@@ -149,10 +219,10 @@ def user_history(df: DataFrame, n: int = HISTORY_ROWS,
         F.count(rating).over(w).alias("_rn"),
         F.sum(rating).over(w).alias("_rs1"),
         F.sum(rating * rating).over(w).alias("_rs2"),
-        F.collect_list(F.when(is_liked, F.col("_genres"))).over(w).alias("_liked_genres"),
-    ).where(~F.col(HALO))
+    )
+    windowed = top_genres_in_frame(windowed, n, USER_GENRE_SLOTS).where(~F.col(HALO))
     recent = F.reverse("_liked")
-    top_genres = rank_by_frequency(F.flatten("_liked_genres"), USER_GENRE_SLOTS)
+    top_genres = F.col("_top_genres")
     yn = F.col("_yn").cast("double")
     rn = F.col("_rn").cast("double")
     return windowed.select(

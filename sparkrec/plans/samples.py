@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkrec import schemas
-from sparkrec.functions.core import pipe_tokens, rank_by_frequency
+from sparkrec.functions.core import pipe_tokens
 from sparkrec.operators import samples as S
 from sparkrec.operators import splits
 from sparkrec.sources import tables
