@@ -17,6 +17,17 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _plain(v, digits: int):
+    """Nested arrays as lists with floats rounded, for text comparison."""
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return [_plain(x, digits) for x in v]
+    if isinstance(v, (float, np.floating)):
+        return None if np.isnan(v) else round(float(v), digits) + 0.0
+    if isinstance(v, np.integer):
+        return int(v)
+    return v
+
+
 def normalise(df: pd.DataFrame, digits: int = 6) -> pd.DataFrame:
     df = df.copy()
     for c in df.columns:
@@ -26,7 +37,7 @@ def normalise(df: pd.DataFrame, digits: int = 6) -> pd.DataFrame:
         elif df[c].dtype.kind in "fiu" or kind in ("Int64", "Int32", "Int16", "Int8", "Float64"):
             df[c] = pd.to_numeric(df[c], errors="coerce").astype("float64").round(digits)
         else:
-            df[c] = df[c].map(lambda v: repr([x for x in v]) if isinstance(v, (list, np.ndarray)) else v)
+            df[c] = df[c].map(lambda v: repr(_plain(v, digits)) if isinstance(v, (list, np.ndarray)) else v)
     df = df.astype(str)
     return df.sort_values(list(df.columns)).reset_index(drop=True)
 
