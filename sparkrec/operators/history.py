@@ -27,22 +27,32 @@ _HEAVY = "_heavy"
 
 def blocked_window_input(df: DataFrame, user: str, order: list[str], n: int,
                          block_rows: int | None, cell_seconds: int = 86_400,
-                         ts: str = "ts") -> DataFrame:
+                         ts: str = "ts", keys: DataFrame | None = None) -> DataFrame:
     """Add ``_blk`` and halo rows (``_halo`` true) so a window by (user, _blk) is exact.
 
     ``order`` names the ascending (nulls first) sort columns of the window and
     must start with ``ts``; rows with equal ``ts`` always fall in one block. ``block_rows`` is the target block size for heavy users (users
     with more rows than that); ``None`` keeps every user in block 0.
+
+    ``keys`` is a cheaper relation with the same (user, ts) rows as ``df`` (for
+    example the rows before a dimension join); the per-user and per-day counts
+    are taken from it. One small aggregation job first checks whether any user
+    is heavy at all; when none is, the rows go to the window unchanged.
     """
+    plain = df.withColumn(BLOCK, F.lit(0).cast("long")).withColumn(HALO, F.lit(False))
     if block_rows is None:
-        return df.withColumn(BLOCK, F.lit(0).cast("long")).withColumn(HALO, F.lit(False))
+        return plain
     if block_rows < 2 * n:
         raise ValueError("block_rows must be at least twice the frame length")
 
-    based = df.withColumn(_CELL, F.floor(F.col(ts) / cell_seconds))
-    cells = based.groupBy(user, _CELL).agg(F.count(F.lit(1)).alias("_n"))
+    keyed = (keys if keys is not None else df).select(
+        user, F.floor(F.col(ts) / cell_seconds).alias(_CELL))
+    cells = keyed.groupBy(user, _CELL).agg(F.count(F.lit(1)).alias("_n"))
     heavy_users = (cells.groupBy(user).agg(F.sum("_n").alias("_tot"))
                    .where(F.col("_tot") > block_rows).select(user))
+    if heavy_users.isEmpty():
+        return plain
+    based = df.withColumn(_CELL, F.floor(F.col(ts) / cell_seconds))
     heavy_cells = cells.join(heavy_users, user, "left_semi")
 
     # Consecutive days form blocks of about block_rows rows.

@@ -195,14 +195,15 @@ def top_genres_in_frame(df: DataFrame, n: int, k: int, vocab=GENRES) -> DataFram
 
 
 def user_history(df: DataFrame, n: int = HISTORY_ROWS,
-                 block_rows: int | None = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                 block_rows: int | None = DEFAULT_BLOCK_ROWS,
+                 keys: DataFrame | None = None) -> DataFrame:
     """Add the trailing-history columns over each user's previous ``n`` rows.
 
     Rows are ordered by ts, item_id, rating (nulls first); the current row is
     excluded. Needs ``user_id, ts, item_id, rating, label, release_year`` and
     ``_genres`` (the item's genre tokens).
     """
-    prepared = blocked_window_input(df, "user_id", SAMPLE_ORDER, n, block_rows)
+    prepared = blocked_window_input(df, "user_id", SAMPLE_ORDER, n, block_rows, keys=keys)
     w = (Window.partitionBy("user_id", BLOCK)
          .orderBy(*[F.col(c).asc_nulls_first() for c in SAMPLE_ORDER])
          .rowsBetween(-n, -1))
@@ -250,7 +251,7 @@ def build_samples(ratings: DataFrame, movies: DataFrame, stats: DataFrame | None
     if stats is None:
         stats = item_stats(rows)
     joined = attach_items(rows, item_dimension(movies, stats))
-    samples = user_history(joined, n=n, block_rows=block_rows)
+    samples = user_history(joined, n=n, block_rows=block_rows, keys=rows)
     return samples.where(F.col("user_rating_count") >= min_history).select(
         *[F.col(c).cast(t) for c, t in schemas.SAMPLE_FIELDS]
     )
