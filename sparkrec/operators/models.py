@@ -89,12 +89,17 @@ def with_factors(df: DataFrame, users: DataFrame, items: DataFrame, rank: int =
 
 
 def mlp_pipeline(n_inputs: int, hidden: list[int], seed: int = 7, max_iter: int = 100,
-                 step: float = 0.03, solver: str = "l-bfgs") -> Pipeline:
-    """Scale the ``raw`` vector, then a sigmoid network with a 2-class softmax output."""
+                 step: float = 0.03, solver: str = "l-bfgs", block_size: int = 1024) -> Pipeline:
+    """Scale the ``raw`` vector, then a sigmoid network with a 2-class softmax output.
+
+    ``block_size`` rows are stacked into one matrix per product, which keeps the
+    per-row cost of the forward and backward passes low.
+    """
     return Pipeline(stages=[
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         MultilayerPerceptronClassifier(layers=[n_inputs, *hidden, 2], seed=seed, maxIter=max_iter,
                                        stepSize=step, solver=solver, labelCol="label",
+                                       blockSize=block_size,
                                        featuresCol="features"),
     ])
 
@@ -105,9 +110,16 @@ def positive_score(probability: Column) -> Column:
 
 
 def test_report(scored: DataFrame) -> DataFrame:
-    """One row of test metrics: n_test, accuracy, log_loss, roc_auc, pr_auc."""
+    """One row of test metrics: n_test, accuracy, log_loss, roc_auc, pr_auc.
+
+    The scored rows are cached first: the three metrics read them several times,
+    and re-running the model transform for each read costs far more than
+    keeping one small table.
+    """
     rows = scored.select(F.lit(1).alias("_all"), "label", F.col("score").alias("p")).where(
         F.col("label").isin(0, 1) & F.col("p").isNotNull() & ~F.isnan("p"))
+    rows = persist(rows)
+    rows.count()
     b = V.binary_metrics(rows, ["_all"])
     roc = V.roc_auc(rows, ["_all"]).select("_all", "roc_auc")
     pr = V.pr_auc(rows, ["_all"]).select("_all", "pr_auc")
@@ -121,7 +133,7 @@ def persist(df: DataFrame) -> DataFrame:
 
 
 def fit_array_mlp(train: DataFrame, test: DataFrame, x: Column, n_inputs: int,
-                  hidden: list[int], seed: int = 7, max_iter: int = 60,
+                  hidden: list[int], seed: int = 7, max_iter: int = 20,
                   step: float = 0.03, solver: str = "l-bfgs"):
     """Fit a sigmoid network on the array column ``x`` and score ``test``.
 

@@ -33,8 +33,15 @@ def _model_root(spark: SparkSession, model_root: str | None, name: str) -> str:
 
 
 def _split(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Train and test samples; the sample table is computed once and kept for the fit."""
-    s = ML.persist(samples_with_train_stats(spark, root))
+    """Train and test samples, written once to the shared scratch folder and read back.
+
+    Writing cuts the long sample-building lineage: every later pass of the
+    estimators scans a table instead of re-planning the window job, and a lost
+    executor does not force the samples to be rebuilt.
+    """
+    path = scratch_path(spark, "ranker-samples")
+    samples_with_train_stats(spark, root).write.mode("overwrite").parquet(path)
+    s = spark.read.parquet(path)
     return s.where(F.col("split") == "train"), s.where(F.col("split") == "test")
 
 
@@ -46,12 +53,24 @@ def _genre_index_array() -> F.Column:
     return F.array(*[in_vocab_index(c, GENRES).cast("double") for c in X.GENRE_COLUMNS])
 
 
-def _save(spark, model, model_root, name) -> str:
-    return ML.save_versioned(model, _model_root(spark, model_root, name))
+def _save(spark, model, model_root, name, scored: DataFrame | None = None) -> str:
+    """Save the model under a new version; with ``scored``, also append its test report.
+
+    The report (n_test, accuracy, log_loss, roc_auc, pr_auc, version) goes to
+    ``<model_root>/<name>/metrics`` and to the log.
+    """
+    base = _model_root(spark, model_root, name)
+    version = ML.version_stamp()
+    path = ML.save_versioned(model, base, version)
+    if scored is not None:
+        report = ML.test_report(scored).withColumn("version", F.lit(version))
+        report.write.mode("append").parquet(f"{base}/metrics")
+        ML.log.info("%s test metrics: %s", name, report.first().asDict())
+    return path
 
 
 def embedding_mlp_scores(train: DataFrame, test: DataFrame, seed: int = 7,
-                         max_iter: int = 60, step: float = 0.03, solver: str = "l-bfgs"):
+                         max_iter: int = 20, step: float = 0.03, solver: str = "l-bfgs"):
     """ALS id embeddings (width 10) plus seven numerics through a 128-128 network."""
     _, users, items = ML.als_factors(train, seed=seed)
     tr, te = ML.with_factors(train, users, items), ML.with_factors(test, users, items)
@@ -65,11 +84,11 @@ def embedding_mlp_ranker(spark: SparkSession, root: str, model_root: str | None
                          seed: int = 7) -> DataFrame:
     train, test = _split(spark, root)
     model, scored, _ = embedding_mlp_scores(train, test, seed)
-    _save(spark, model, model_root, "embedding_mlp")
+    _save(spark, model, model_root, "embedding_mlp", scored)
     return scored
 
 
-def wide_deep_scores(train: DataFrame, test: DataFrame, seed: int = 7, max_iter: int = 60,
+def wide_deep_scores(train: DataFrame, test: DataFrame, seed: int = 7, max_iter: int = 20,
                      step: float = 0.03, solver: str = "l-bfgs"):
     """Deep network score (as a logit) and the one-hot cross, combined under one sigmoid."""
     deep, _, (users, items) = embedding_mlp_scores(train, test, seed, max_iter, step, solver)
@@ -101,7 +120,7 @@ def wide_deep_ranker(spark: SparkSession, root: str, model_root: str | None = No
     base = _model_root(spark, model_root, "wide_deep")
     version = ML.version_stamp()
     ML.save_versioned(deep, f"{base}/deep", version)
-    ML.save_versioned(wide, f"{base}/wide", version)
+    _save(spark, wide, f"{base}", "wide", scored)
     return scored
 
 
@@ -150,7 +169,7 @@ def fm_ranker(spark: SparkSession, root: str, model_root: str | None = None,
     fm = FMClassifier(factorSize=10, stepSize=0.01, maxIter=60, seed=seed, solver="adamW",
                       labelCol="label", featuresCol="features")
     model, scored = ML.fit_vector_classifier(tr, te, fm, stages)
-    _save(spark, model, model_root, "fm")
+    _save(spark, model, model_root, "fm", scored)
     return scored
 
 
@@ -173,7 +192,7 @@ def field_fm_ranker(spark: SparkSession, root: str, model_root: str | None = Non
         outputCol="features"))
     lr = LogisticRegression(maxIter=60, regParam=0.001, labelCol="label", featuresCol="features")
     model, scored = ML.fit_vector_classifier(tr, te, lr, stages)
-    _save(spark, model, model_root, "field_fm")
+    _save(spark, model, model_root, "field_fm", scored)
     return scored
 
 
@@ -184,7 +203,7 @@ def neural_cf_ranker(spark: SparkSession, root: str, model_root: str | None = No
     _, users, items = ML.als_factors(train, seed=seed)
     tr, te = ML.with_factors(train, users, items), ML.with_factors(test, users, items)
     model, scored = ML.fit_array_mlp(tr, te, F.concat("uf", "if_"), 2 * ML.RANK, [10, 10], seed)
-    _save(spark, model, model_root, "neural_cf")
+    _save(spark, model, model_root, "neural_cf", scored)
     return scored
 
 
@@ -200,7 +219,7 @@ def two_tower_ranker(spark: SparkSession, root: str, model_root: str | None = No
 
     lr = LogisticRegression(maxIter=50, labelCol="label", featuresCol="features")
     model, scored = ML.fit_vector_classifier(towers(train), towers(test), lr, [])
-    _save(spark, model, model_root, "two_tower")
+    _save(spark, model, model_root, "two_tower", scored)
     return scored
 
 
@@ -224,7 +243,7 @@ def _history_ranker(spark, root, model_root, seed, use_state: bool, name: str) -
     model, scored = ML.fit_array_mlp(_sequence_inputs(train, vectors, use_state),
                                      _sequence_inputs(test, vectors, use_state),
                                      x, 10 + 10 + 7 + 8, [128, 64], seed)
-    _save(spark, model, model_root, name)
+    _save(spark, model, model_root, name, scored)
     return scored
 
 
