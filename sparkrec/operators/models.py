@@ -62,18 +62,23 @@ def numeric_columns() -> list[Column]:
     return [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in NUMERIC_FEATURES]
 
 
-def als_factors(train: DataFrame, rank: int = RANK, seed: int = 7, iters: int = 10):
+def als_factors(train: DataFrame, rank: int = RANK, seed: int = 7, iters: int = 10,
+                implicit: bool = False):
     """User and item factor tables (``user_id``/``item_id``, ``uf``/``if_`` arrays) from ALS.
 
     Trained on the like labels of the training rows, so a user-item dot product
     estimates how likely the user is to like the item. ALS partitions users and
     items into blocks, so heavy users and popular items are spread out.
+
+    With ``implicit``, only liked rows count, as implicit preferences: the dot
+    product then ranks how strongly a user prefers an item.
     """
-    ratings = train.where(F.col("label").isNotNull()).select(
+    rows = train.where(F.col("label") == 1) if implicit else train.where(F.col("label").isNotNull())
+    ratings = rows.select(
         F.col("user_id").cast("int").alias("u"), F.col("item_id").cast("int").alias("i"),
         F.col("label").cast("float").alias("r"))
     model = ALS(rank=rank, maxIter=iters, regParam=0.05, userCol="u", itemCol="i", ratingCol="r",
-                seed=seed, coldStartStrategy="drop").fit(ratings)
+                seed=seed, coldStartStrategy="drop", implicitPrefs=implicit).fit(ratings)
     users = model.userFactors.select(F.col("id").cast("long").alias("user_id"),
                                      F.col("features").cast("array<double>").alias("uf"))
     items = model.itemFactors.select(F.col("id").cast("long").alias("item_id"),

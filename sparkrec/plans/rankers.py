@@ -209,12 +209,33 @@ def neural_cf_ranker(spark: SparkSession, root: str, model_root: str | None = No
 
 def two_tower_ranker(spark: SparkSession, root: str, model_root: str | None = None,
                      seed: int = 7) -> DataFrame:
-    """sigmoid(a * (user tower . item tower) + b) with ALS towers and a, b fitted on train."""
+    """sigmoid(a * (user tower . item tower) + b) with towers of width 10 learned from train.
+
+    Each tower holds 8 ALS factors of the training likes plus two bias slots:
+    the user tower is ``[factors, user bias, 1]`` and the item tower
+    ``[factors, 1, item bias]``, where a bias is the mean training label of the
+    user or item minus the overall mean. Their dot product is factor affinity
+    plus both biases; ``a`` and ``b`` are fitted on the training rows. Ids
+    unseen in training get zero factors and bias, keeping the constant slot.
+    """
     train, test = _split(spark, root)
-    _, users, items = ML.als_factors(train, seed=seed)
+    rank = ML.RANK - 2
+    _, users, items = ML.als_factors(train, rank=rank, seed=seed)
+    overall = train.select(F.avg("label")).scalar()
+    ub = train.groupBy("user_id").agg((F.avg("label") - overall).alias("_ub"))
+    ib = train.groupBy("item_id").agg((F.avg("label") - overall).alias("_ib"))
+    users = users.join(ub, "user_id").select(
+        "user_id", F.concat("uf", F.array("_ub", F.lit(1.0))).alias("uf"))
+    items = items.join(ib, "item_id").select(
+        "item_id", F.concat("if_", F.array(F.lit(1.0), "_ib")).alias("if_"))
+
+    unseen_user = F.array(*[F.lit(0.0)] * (rank + 1), F.lit(1.0))
+    unseen_item = F.array(*[F.lit(0.0)] * rank, F.lit(1.0), F.lit(0.0))
 
     def towers(df: DataFrame) -> DataFrame:
-        f = ML.with_factors(df, users, items)
+        f = (df.join(users, "user_id", "left").join(items, "item_id", "left")
+             .withColumn("uf", F.coalesce("uf", unseen_user))
+             .withColumn("if_", F.coalesce("if_", unseen_item)))
         return f.withColumn("features", array_to_vector(F.array(dot("uf", "if_"))))
 
     lr = LogisticRegression(maxIter=50, labelCol="label", featuresCol="features")
