@@ -19,12 +19,18 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 def _plain(v, digits: int):
     """Nested arrays as lists with floats rounded, for text comparison."""
+    if v is np.ma.masked:
+        return None
+    if isinstance(v, np.ndarray) and v.ndim == 0:
+        v = v.item()
+    if v is None or v is pd.NA:
+        return None
     if isinstance(v, (list, tuple, np.ndarray)):
         return [_plain(x, digits) for x in v]
-    if isinstance(v, (float, np.floating)):
+    if isinstance(v, (bool, np.bool_)):
+        return bool(v)
+    if isinstance(v, (int, float, np.integer, np.floating)):
         return None if np.isnan(v) else round(float(v), digits) + 0.0
-    if isinstance(v, np.integer):
-        return int(v)
     return v
 
 
