@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkrec.llm.levelfilter import build_filter, levels
+from sparkrec.llm.levelfilter import BITS_PER_KEY, build_filter, levels
 from sparkrec.llm.linear import bucket_of_five
 from sparkrec.llm.textarrays import grouped_sums, mix, text_chunks, word_hashes
 from sparkrec.session import scratch_path
@@ -26,7 +26,6 @@ END = np.uint64(0xE4D0F7E4D0F7)
 #: A word is listed if it makes up one in so many tokens, so no more words can be listed.
 MAX_LISTED = 1 << 20
 TOKENS_PER_COUNT = 4_000_000
-BITS_PER_ENTRY = 10
 
 
 def text_tokens(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -110,11 +109,11 @@ def score_documents(docs: DataFrame, training: DataFrame, max_bytes: int = 64 <<
     entries = spark.read.parquet(path)
     # the lowest level that still fits; one row per level
     by_level = {r.level: r["count"] for r in entries.groupBy("level").count().collect()}
-    least, room = max(by_level, default=1) + 1, max_bytes * 8 // BITS_PER_ENTRY
+    least, room = max(by_level, default=1) + 1, max_bytes * 8 // BITS_PER_KEY
     while least > 1 and (room := room - (least - 1) * by_level.get(least - 1, 0)) >= 0:
         least -= 1
     kept = entries.filter(F.col("level") >= least)
-    size = sum(n * k for n, k in by_level.items() if n >= least) * BITS_PER_ENTRY // 8
+    size = sum(n * k for n, k in by_level.items() if n >= least) * BITS_PER_KEY // 8
     table = spark.sparkContext.broadcast(build_filter(kept, min(max_bytes, size + 4096)))
 
     base = _exact_scores(docs, counts.filter(~is_listed), listed)

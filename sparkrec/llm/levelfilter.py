@@ -18,6 +18,8 @@ from sparkrec.llm.textarrays import mix
 
 SLICE_BITS = 6
 PROBES = 4
+#: Bits to allow for each entered level, for about one false probe in a hundred.
+BITS_PER_KEY = 10
 
 
 def _bits(keys: np.ndarray, level: int | np.ndarray, slice_bytes: int) -> np.ndarray:
