@@ -11,7 +11,7 @@ from sparkrec.session import scratch_path
 def saved(rows: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared scratch folder and read it back, which cuts its lineage."""
     path = scratch_path(rows.sparkSession, name)
-    rows.write.parquet(path)
+    rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.parquet(path)
 
 

@@ -23,9 +23,10 @@ from sparkrec.llm.suffixes import Suffixes
 from sparkrec.llm.textarrays import binary_column, byte_prefix_hashes, mix, substring_hashes, text_chunks
 from sparkrec.sources.tables import table_path
 
-LENGTH, SEED = 100, 40
+LENGTH, SEED = 100, 24
 #: Contexts of one anchor that are sorted together, and contexts handled by one array step.
 GROUP_CONTEXTS, STEP_CONTEXTS = 4000, 20_000
+REMEMBERED_CONTEXTS = 1_000_000
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -53,7 +54,8 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(new)
     start, count = window[first], np.diff(np.append(first, len(window)))
     anchor = (least[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    return start, count, anchor, seeds[anchor], substring_hashes(prefix, start, start + count + LENGTH - 1)
+    # least hashes are small numbers; mixed again, keys spread evenly
+    return start, count, anchor, mix(seeds[anchor]), substring_hashes(prefix, start, start + count + LENGTH - 1)
 
 
 def anchor_keys(docs: DataFrame) -> DataFrame:
@@ -69,10 +71,14 @@ def anchor_keys(docs: DataFrame) -> DataFrame:
 
 
 def repeated_anchors(docs: DataFrame, table: np.ndarray) -> DataFrame:
-    """Anchors that the filter holds; those of level 2 come with the bytes of their context."""
+    """Anchors that the filter holds; those of level 2 come with the bytes of their context.
+
+    A task gives the bytes of equal contexts once, as far as it remembers them.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given: set[int] = set()
         for batch in batches:
             ids = batch.column("doc_id")
             for i, _, data, offsets in text_chunks(batch.column("text")):
@@ -81,9 +87,14 @@ def repeated_anchors(docs: DataFrame, table: np.ndarray) -> DataFrame:
                 hit = np.flatnonzero(level)
                 start, count, anchor = start[hit], count[hit], anchor[hit]
                 text = np.searchsorted(offsets, start, "right") - 1
-                raw = data.tobytes()
-                content = [raw[a:a + n + LENGTH - 1] if k > 1 else None for a, n, k in
-                           zip(start.tolist(), count.tolist(), level[hit].tolist(), strict=True)]
+                raw, content = data.tobytes(), [None] * len(hit)
+                contested = np.flatnonzero(level[hit] > 1)
+                for n, c in zip(contested.tolist(), context[hit[contested]].tolist(), strict=True):
+                    if c not in given:
+                        given.add(c)
+                        content[n] = raw[start[n]:start[n] + count[n] + LENGTH - 1]
+                if len(given) > REMEMBERED_CONTEXTS:
+                    given.clear()
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(key[hit].view(np.int64)), pa.array(context[hit].view(np.int64)),
                      ids.take(pa.array(i + text)), pa.array(start - offsets[text]), pa.array(count),
@@ -177,13 +188,14 @@ def repeated_spans(docs: DataFrame, max_filter_bytes: int = 64 << 20) -> DataFra
     size = min(max_filter_bytes, keys.count() * 2 * BITS_PER_KEY // 8 + 4096)
     found = saved(repeated_anchors(docs, build_filter(keys, size)), "repeated-anchors")
     place = F.struct("doc_id", "start")
-    first = found.groupBy("context").agg(F.min(place).alias("first"))
-    found = found.join(first, "context")
-    copies = found.filter(place != F.col("first")).select(
+    first = saved(found.groupBy("context").agg(F.min(place).alias("first")), "first-places")
+    copies = found.select("context", "doc_id", "start", "windows").join(first, "context").filter(
+        place != F.col("first")).select(
         "doc_id", "start", (F.col("start") + F.col("windows") + LENGTH - 1).alias("end"))
 
-    distinct = saved(found.filter((place == F.col("first")) & F.col("content").isNotNull()).drop("first"),
-                     "contexts")
+    distinct = saved(found.filter("content is not null").drop("doc_id", "start")
+                     .dropDuplicates(["context"]).join(first, "context")
+                     .select("*", "first.*").drop("first"), "contexts")
     groups = distinct.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select(
         "key", F.ceil(F.col("n") / GROUP_CONTEXTS).cast("int").alias("parts"))
     contexts = distinct.join(groups, "key").withColumn("part", F.pmod("context", "parts").cast("int"))
