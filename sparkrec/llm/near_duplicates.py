@@ -6,7 +6,8 @@ give candidates, an estimate corrected for chance collisions drops most false on
 the full sets decide. Documents with equal sets count once. In a bucket of candidates all
 members are compared with a few hubs at a time, and members already known to be
 connected are not compared again, so a large group of copies costs about one comparison
-per member and yet no link is lost.
+per member. Documents still apart after that, such as those around one common passage,
+are dealt to finer buckets by their rarest shingles. No step drops candidates.
 """
 
 from __future__ import annotations
@@ -164,6 +165,51 @@ def confirmed_links(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, size
     return _both_sides(probable, full, ["shingles"]).mapInArrow(linked, ids)
 
 
+def shared_buckets(members: DataFrame) -> DataFrame:
+    """The buckets (id, bucket) with two members or more, and ``met``, how many others each id meets.
+
+    The document that meets most others, such as the origin of many copies, makes the best hub.
+    """
+    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
+    found = saved(members.join(shared, "bucket"), "buckets")
+    return found.drop("size").join(found.groupBy("id").agg(F.sum("size").alias("met")), "id")
+
+
+def unconnected(members: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """Members of the buckets that still hold more than one component, with their ``root``."""
+    members = members.select("id", "bucket", "met")
+    members = members.withColumn("root", F.col("id")) if roots is None else (
+        members.join(roots, F.col("id") == F.col("node"), "left")
+        .select("id", "bucket", "met", F.coalesce("root", "id").alias("root")))
+    apart = members.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y"))
+    return members.join(apart.filter("x < y").select("bucket"), "bucket", "left_semi")
+
+
+def rare_shingles(docs: DataFrame, ids: DataFrame, size: int, percent: int) -> DataFrame:
+    """``id`` and ``bucket`` for each document's rarest shingles, enough that no link is lost.
+
+    Two similar sets of n shingles or more share at least ``percent`` of n. If a set's
+    others are fewer than that, one of its rarest must be shared, and also be among the
+    rarest of the other set. Documents that have only a common passage in common do not meet.
+    """
+    def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, found in enumerate(shingle_sets(batch.column("text"), size)):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(found), batch.column("id")[i].as_py())),
+                     pa.array(np.full(len(found), len(found))), pa.array(found.view(np.int64))],
+                    ["id", "n", "bucket"])
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(ids, "id", "left_semi")
+    sets = saved(texts.dropDuplicates(["id"]).mapInArrow(explode, "id long, n long, bucket long"), "shingles")
+    common = sets.groupBy("bucket").agg(F.count("*").alias("texts")).filter("texts > 1")
+    order = Window.partitionBy("id").orderBy("texts", "bucket")
+    ranked = sets.join(common, "bucket").withColumns({
+        "place": F.row_number().over(order), "shared": F.count("*").over(Window.partitionBy("id"))})
+    enough = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
+    return ranked.filter(F.col("n") - F.col("shared") + F.col("place") <= enough).select("id", "bucket")
+
+
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
@@ -180,28 +226,27 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     first = saved(sketches.withColumnRenamed("doc_id", "id").drop("content").join(
         members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "first-sketches")
 
-    banded = band_members(first)
-    shared = banded.groupBy("bucket").agg(F.min("id").alias("x"), F.max("id").alias("y")).filter("x < y")
-    open_, links, roots, hubs = saved(banded.join(shared, "bucket", "left_semi"), "buckets"), None, None, 1
-    while not open_.isEmpty():
-        labelled = open_.withColumn("root", F.col("id")) if roots is None else (
-            open_.join(roots, F.col("id") == F.col("node"), "left")
-            .select("id", "bucket", F.coalesce("root", "id").alias("root")))
-        apart = (labelled.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y"))
-                 .filter("x < y"))
-        labelled = saved(labelled.join(apart, "bucket", "left_semi"), "open-buckets")
-        order = Window.partitionBy("bucket").orderBy("id")
-        centres = saved(labelled.withColumn("place", F.row_number().over(order))
+    open_, links, roots, hubs = shared_buckets(band_members(first)), None, None, 1
+    order = Window.partitionBy("bucket").orderBy(F.desc("met"), "id")
+    while True:
+        open_ = saved(unconnected(open_, roots), "open-buckets")
+        if hubs == 4:
+            # what bands could not tell apart, rare shingles do
+            open_ = shared_buckets(rare_shingles(docs, open_.select("id").distinct(), size, percent))
+            open_ = saved(unconnected(open_, roots), "open-buckets")
+        if open_.isEmpty():
+            break
+        centres = saved(open_.withColumn("place", F.row_number().over(order))
                         .filter(F.col("place") <= hubs).drop("place"), "hubs")
-        h = centres.select("bucket", F.col("id").alias("a"), F.col("root").alias("_root"))
-        pairs = (labelled.join(h, "bucket").filter((F.col("a") < F.col("id")) & (F.col("_root") != F.col("root")))
-                 .select("a", F.col("id").alias("b")).distinct())
+        h = centres.select("bucket", F.col("id").alias("hub"), F.col("root").alias("hub_root"))
+        pairs = (open_.join(h, "bucket").filter(F.col("hub_root") != F.col("root"))
+                 .select(F.least("hub", "id").alias("a"), F.greatest("hub", "id").alias("b")).distinct())
         found = confirmed_links(pairs, first, docs, size, percent)
         links = saved(found if links is None else links.unionByName(found), "links")
         roots = connected_components(links)
         # the hubs have met every member of their buckets; the others go on
-        open_ = saved(labelled.drop("root").join(centres, ["bucket", "id"], "left_anti"), "buckets")
-        hubs *= 8
+        open_ = open_.join(centres, ["bucket", "id"], "left_anti")
+        hubs *= 4
     grouped = members if roots is None else members.join(roots, F.col("id") == F.col("node"), "left")
     root = F.col("id") if roots is None else F.coalesce("root", "id")
     return grouped.select("doc_id", "n_shingles", F.coalesce(root, "doc_id").alias("component_id"))
