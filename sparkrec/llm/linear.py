@@ -44,7 +44,7 @@ def collect_features(sample: DataFrame, texts: list[str], keep: list[str],
     return sample.select(*texts, *keep).mapInArrow(features, schema).collect()
 
 
-def as_matrix(features: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def as_matrix(features: list[bytes | np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Row and column of each feature that is present."""
     found = [np.frombuffer(f, np.int32) for f in features]
     rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
@@ -60,13 +60,14 @@ def fit(features: list[bytes], labels: np.ndarray, swaps: tuple[list[bytes], lis
     their scores is penalised.
     """
     size, n = 1 << FEATURE_BITS, max(len(labels), 1)
-    rows, cols = as_matrix(features)
     share = float(np.clip(labels.mean() if len(labels) else 0.5, 1e-4, 1 - 1e-4))
-    seen = np.bincount(cols, minlength=size)
-    surplus = np.bincount(cols, labels[rows] - share, minlength=size)
+    seen, surplus = np.zeros(size), np.zeros(size)
+    for text, label in zip(features, labels, strict=True):
+        ids = np.unique(np.frombuffer(text, np.int32))
+        seen[ids] += 1
+        surplus[ids] += label - share
     strong = np.abs(surplus) > MIN_EVIDENCE * np.sqrt(share * (1 - share) * np.maximum(seen, 1))
-    used = strong[cols]
-    rows, cols = rows[used], cols[used]
+    rows, cols = as_matrix([f[strong[f]] for f in (np.frombuffer(t, np.int32) for t in features)])
     swapped = [as_matrix(list(s)) for s in swaps]
     changes = max(len(swaps[0]), 1)
     weights, bias = np.zeros(size), float(np.log(share / (1 - share)))

@@ -127,7 +127,8 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 20, parts:
                     continue
                 column = batch.column("vector")
                 x = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-                logits = x.reshape(len(batch), -1) / scale @ weights[:-1] + weights[-1]
+                x = x.reshape(len(batch), -1) / scale
+                logits = x @ weights[:-1] + weights[-1] if weights.shape[1] > 1 else np.zeros((len(x), 1))
                 top = np.argsort(-logits, axis=1, kind="stable")[:, :count]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id"), column, pa.array(list(top.astype(np.int32)))],

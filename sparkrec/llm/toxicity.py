@@ -32,14 +32,17 @@ IDENTITY_TERMS = (
 
 
 def with_swapped_terms(labelled: DataFrame, terms: tuple[tuple[str, ...], ...]) -> DataFrame:
-    """Add ``swapped``: the text with each identity term replaced by the next of its kind."""
+    """Add ``swapped``: the text with each identity term replaced by the next of its kind.
+
+    It is null where the text has no such term.
+    """
     following = {t: kind[(i + 1) % len(kind)] for kind in terms for i, t in enumerate(kind)}
     found = re.compile(r"\b(" + "|".join(map(re.escape, following)) + r")\b", re.IGNORECASE)
 
     def swap(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t and found.sub(lambda m: following.get(m[0].lower(), m[0]), t)
-                     for t in batch.column("text").to_pylist()]
+            texts = [found.sub(lambda m: following.get(m[0].lower(), m[0]), t)
+                     if t and found.search(t) else None for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "swapped"])
 
@@ -47,7 +50,7 @@ def with_swapped_terms(labelled: DataFrame, terms: tuple[tuple[str, ...], ...])
     return labelled.mapInArrow(swap, schema)
 
 
-def fit_toxicity(labelled: DataFrame, max_rows: int = 20_000,
+def fit_toxicity(labelled: DataFrame, max_rows: int = 10_000,
                  terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS) -> tuple[np.ndarray, float]:
     """Fit on rows with doc_id, text and toxic (0 or 1; null rows are left out).
 
@@ -59,7 +62,7 @@ def fit_toxicity(labelled: DataFrame, max_rows: int = 20_000,
               .withColumnRenamed("doc_id", "_id").distinct())
     sample = rows.join(picked, F.col("doc_id") == F.col("_id"), "left_semi").select("text", "toxic")
     found = collect_features(with_swapped_terms(sample, terms), ["text", "swapped"], ["toxic"])
-    changed = [r for r in found if r.text != r.swapped]
+    changed = [r for r in found if r.swapped]
     return fit([r.text for r in found], np.array([float(r.toxic > 0) for r in found]),
                ([r.text for r in changed], [r.swapped for r in changed]))
 

@@ -76,7 +76,7 @@ def labeller_accuracies(votes: np.ndarray, counts: np.ndarray, rounds: int = 100
     return good, chance
 
 
-def score_quality(docs: DataFrame, max_rows: int = 20_000, keep_from: float = 0.5) -> DataFrame:
+def score_quality(docs: DataFrame, max_rows: int = 10_000, keep_from: float = 0.5) -> DataFrame:
     """doc_id, ``weak_label`` (the heuristics' verdict), ``score`` (the model's) and ``kept``.
 
     The accuracies rest on the votes on all documents. The word model is fitted on at most
