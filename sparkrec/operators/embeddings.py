@@ -86,13 +86,14 @@ def parse_vector_lines(lines: DataFrame, dim: int = DIM) -> DataFrame:
                   "instr(regexp_replace(line, '^\\\\s+|\\\\s+$', ''), ':') + 1)")
     parts = F.split(rest, " ", -1)
     values_ok = F.forall(parts, lambda p: p.rlike(f"^{_NUM}$"))
+    vector = F.transform(parts, lambda p: p.try_cast("double"))
     reason = (F.when(t == "", "empty line")
               .when(~has_colon, "missing colon")
-              .when(~id_text.rlike(r"^\d+$"), "bad id")
+              .when(~id_text.rlike(r"^\d+$") | id_text.try_cast("long").isNull(), "bad id")
               .when(F.size(parts) != dim, "wrong number of values")
               .when(F.exists(parts, lambda p: F.lower(p).rlike("nan|inf")), "non-finite value")
-              .when(~values_ok, "not a number"))
-    vector = F.transform(parts, lambda p: p.cast("double"))
+              .when(~values_ok, "not a number")
+              .when(F.exists(vector, lambda x: x.isNull() | (F.abs(x) == float("inf"))), "non-finite value"))
     return lines.select(
         "line",
         F.when(reason.isNull(), id_text.cast("long")).alias("item_id"),

@@ -200,22 +200,22 @@ def _history_with_candidate(samples: DataFrame, vectors: DataFrame) -> DataFrame
     return out.withColumn("_c", F.coalesce("_c", zeros()))
 
 
+def _with_affinity(hist: Column, cand: Column) -> Column:
+    """Each vector ``v`` that is there, with ``a`` = sigmoid(v . c), computed once per vector."""
+    live = F.filter(hist, lambda v: v.isNotNull())
+    return F.transform(live, lambda v: F.struct(v.alias("v"), sigmoid(dot(v, cand)).alias("a")))
+
+
 def attention_pool(hist: Column, cand: Column, dim: int = DIM) -> Column:
     """Sum of history vectors weighted by sigmoid(e . c); nulls skipped; zeros when empty."""
-    live = F.filter(hist, lambda v: v.isNotNull())
-    return F.aggregate(live, zeros(dim), lambda acc, e: F.zip_with(
-        acc, e, lambda a, x: a + sigmoid(dot(e, cand)) * x))
+    return F.aggregate(_with_affinity(hist, cand), zeros(dim), lambda acc, e: F.zip_with(
+        acc, e["v"], lambda a, x: a + e["a"] * x))
 
 
 def evolve_interest(hist_oldest_first: Column, cand: Column, dim: int = DIM) -> Column:
     """Fold s = (1 - a) s + a e with a = sigmoid(e . c), oldest first, from zeros."""
-    live = F.filter(hist_oldest_first, lambda v: v.isNotNull())
-
-    def step(s: Column, e: Column) -> Column:
-        a = sigmoid(dot(e, cand))
-        return F.zip_with(s, e, lambda si, ei: (1 - a) * si + a * ei)
-
-    return F.aggregate(live, zeros(dim), step)
+    return F.aggregate(_with_affinity(hist_oldest_first, cand), zeros(dim), lambda s, e: F.zip_with(
+        s, e["v"], lambda si, ei: (1 - e["a"]) * si + e["a"] * ei))
 
 
 def history_attention_pooling(samples: DataFrame, vectors: DataFrame) -> DataFrame:

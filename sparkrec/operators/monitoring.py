@@ -29,7 +29,11 @@ VANISHING_THRESHOLD = 10.0
 
 def log_metrics(run_logs: DataFrame, patterns=LOG_PATTERNS) -> DataFrame:
     """One row per pattern match: run_id, line_no, metric, occurrence, value, logged_at."""
-    lines = run_logs.dropDuplicates(["run_id", "line_no"])
+    # most lines hold no metric; leave them out before copies are looked for
+    relevant = F.lit(False)
+    for _, pattern in patterns:
+        relevant = relevant | F.col("line").rlike(pattern)
+    lines = run_logs.where(relevant).dropDuplicates(["run_id", "line_no"])
     metrics = sorted({m for m, _ in patterns})
     per_metric = []
     for metric in metrics:

@@ -125,7 +125,9 @@ def attach_items(rows: DataFrame, dims: DataFrame) -> DataFrame:
     })
 
 
-_KEY_STRIDE = 1024
+# Orders genre tokens by row position and then by place in the row's genre string.
+_KEY_STRIDE = 1 << 24
+POSITION = "_pos"
 
 
 def top_genres_in_frame(df: DataFrame, n: int, k: int, vocab=GENRES) -> DataFrame:
@@ -133,7 +135,7 @@ def top_genres_in_frame(df: DataFrame, n: int, k: int, vocab=GENRES) -> DataFram
 
     The frame is the previous ``n`` rows of the same (user, block), as in
     :func:`user_history`; ties go to the token seen first (oldest row, then
-    position in the genre string). Needs ``label`` and ``_genres``.
+    position in the genre string). Needs ``label``, ``_genres`` and the row's ``_pos``.
 
     Counting is incremental instead of re-reading the frame for every row: for
     each vocabulary genre a running count gives the frame count as
@@ -142,16 +144,15 @@ def top_genres_in_frame(df: DataFrame, n: int, k: int, vocab=GENRES) -> DataFram
     rare; they are collected over the frame and counted directly.
     """
     part = Window.partitionBy("user_id", BLOCK)
-    asc = part.orderBy(*[F.col(c).asc_nulls_first() for c in SAMPLE_ORDER])
-    desc = part.orderBy(*[F.col(c).desc_nulls_last() for c in SAMPLE_ORDER])
+    asc, desc = part.orderBy(POSITION), part.orderBy(F.desc(POSITION))
     running = asc.rowsBetween(Window.unboundedPreceding, 0)
     frame = asc.rowsBetween(-n, -1)
     toks = F.when(F.col("label") == 1, F.coalesce(F.col("_genres"), F.array().cast("array<string>"))) \
         .otherwise(F.array().cast("array<string>"))
     vocab_arr = F.array(*[F.lit(g) for g in vocab])
 
-    stage_a = df.withColumn("_tk", toks).withColumn("_pos", F.row_number().over(asc).cast("long"))
-    pos_key = F.col("_pos") * _KEY_STRIDE
+    stage_a = df.withColumn("_tk", toks)
+    pos_key = F.col(POSITION) * _KEY_STRIDE
     def occurrences(g: str) -> F.Column:
         return F.size(F.filter("_tk", lambda x: x == F.lit(g)))
 
@@ -189,7 +190,7 @@ def top_genres_in_frame(df: DataFrame, n: int, k: int, vocab=GENRES) -> DataFram
                                     lambda s: s["key"])).alias("key"),
             g.alias("g")))
     ranked = F.slice(F.transform(F.array_sort(F.concat(vocab_runs, other_runs)), lambda r: r["g"]), 1, k)
-    helper_cols = (["_tk", "_pos", "_other", "_oth"]
+    helper_cols = (["_tk", POSITION, "_other", "_oth"]
                    + [f"_{p}{i}" for p in ("c", "cum", "nx", "fc", "ff") for i in range(len(vocab))])
     return stage_c.withColumn("_top_genres", ranked).drop(*helper_cols)
 
@@ -200,13 +201,15 @@ def user_history(df: DataFrame, n: int = HISTORY_ROWS,
     """Add the trailing-history columns over each user's previous ``n`` rows.
 
     Rows are ordered by ts, item_id, rating (nulls first); the current row is
-    excluded. Needs ``user_id, ts, item_id, rating, label, release_year`` and
+    excluded. Rows are numbered once and every later window follows that number:
+    a sort that spills may return equal ratings in another order the next time. Needs ``user_id, ts, item_id, rating, label, release_year`` and
     ``_genres`` (the item's genre tokens).
     """
     prepared = blocked_window_input(df, "user_id", SAMPLE_ORDER, n, block_rows, keys=keys)
-    w = (Window.partitionBy("user_id", BLOCK)
-         .orderBy(*[F.col(c).asc_nulls_first() for c in SAMPLE_ORDER])
-         .rowsBetween(-n, -1))
+    part = Window.partitionBy("user_id", BLOCK)
+    by_time = part.orderBy(*[F.col(c).asc_nulls_first() for c in SAMPLE_ORDER])
+    prepared = prepared.withColumn(POSITION, F.row_number().over(by_time).cast("long"))
+    w = part.orderBy(POSITION).rowsBetween(-n, -1)
     is_liked = F.col("label") == 1
     year = F.col("release_year").cast("double")
     rating = F.col("rating")

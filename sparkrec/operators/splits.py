@@ -52,8 +52,21 @@ def time_split(df: DataFrame, q: float = 0.8, accuracy: int = 10_000, col: str =
 
 
 def exact_cutoff(df: DataFrame, col: str = "ts", q: float = 0.8) -> Column:
-    """Scalar subquery: the smallest value c with at least ``q`` of rows at or below c."""
-    return df.select(F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY {col})")).scalar()
+    """Scalar subquery: the smallest value c with at least ``q`` of rows at or below c.
+
+    ``col`` holds whole seconds. Rows are counted per day first; only the times of the day
+    that holds the cutoff are then counted one by one, so no task sees all distinct times.
+    """
+    upto = F.sum("n").over(Window.orderBy("key").rowsBetween(Window.unboundedPreceding, 0))
+    times = df.where(F.col(col).isNotNull()).select(F.col(col).alias("t"))
+    day = F.floor(F.col("t") / 86_400)
+    days = (times.groupBy(day.alias("key")).agg(F.count("*").alias("n")).withColumn("upto", upto)
+            .withColumn("wanted", q * F.sum("n").over(Window.partitionBy())))
+    found = (days.where(F.col("upto") >= F.col("wanted")).orderBy("key").limit(1)
+             .select(F.col("key").alias("day"), "wanted", (F.col("upto") - F.col("n")).alias("before")))
+    seconds = (times.join(F.broadcast(found), day == F.col("day")).groupBy(
+        F.col("t").alias("key"), "wanted", "before").agg(F.count("*").alias("n")).withColumn("upto", upto))
+    return seconds.where(F.col("before") + F.col("upto") >= F.col("wanted")).agg(F.min("key")).scalar()
 
 
 def positions_in_order(df: DataFrame, group: list[str], order: list[Column],
@@ -118,8 +131,8 @@ def sample_negatives(df: DataFrame, slots: list[str], n_items: Column | int, see
                      prefix: str = "neg_item_", suffixes: list[str] | None = None) -> DataFrame:
     """For each slot column add a random item id in 1..n other than the slot's id.
 
-    A null slot gives 0 (padding). The draw is uniform over the n - 1 allowed
-    ids: pick r in 1..n-1 and step over the slot's own id.
+    A null slot gives 0 (padding). The draw is uniform over the allowed ids: pick r in
+    1..n-1 and step over the slot's own id, or in 1..n if that lies outside 1..n.
     """
     n = F.lit(n_items) if isinstance(n_items, int) else n_items
     suffixes = suffixes or [str(i + 1) for i in range(len(slots))]
@@ -127,6 +140,6 @@ def sample_negatives(df: DataFrame, slots: list[str], n_items: Column | int, see
     for slot, suffix in zip(slots, suffixes):
         h = F.xxhash64(F.lit(seed), F.lit(slot), *[F.col(c) for c in df.columns])
         r = F.pmod(h, n - 1) + 1
-        pick = F.when(r >= F.col(slot), r + 1).otherwise(r)
+        pick = F.when(~F.col(slot).between(1, n), F.pmod(h, n) + 1).when(r >= F.col(slot), r + 1).otherwise(r)
         new[f"{prefix}{suffix}"] = F.when(F.col(slot).isNull(), F.lit(0)).otherwise(pick).cast("long")
     return df.withColumns(new)

@@ -9,6 +9,8 @@ model is saved under ``<model_root>/<name>/<YYYYmmddHHMMSS>``; without a
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml.classification import FMClassifier, LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -313,13 +315,14 @@ def tuning_lr_grid(spark: SparkSession, root: str, rates=(0.001, 0.01, 0.1),
                    model_root: str | None = None, seed: int = 7) -> DataFrame:
     """Wide-and-deep trained once per learning rate (gradient descent); test metrics per run.
 
-    Each run is recorded as a tracked trial row in ``<model_root>/lr_grid/trials``.
+    Each run is recorded as a tracked trial row in ``<model_root>/lr_grid/trials``; only
+    this call's rows are returned.
     """
     train, test = _split(spark, root)
-    base = _model_root(spark, model_root, "lr_grid")
+    base, call = _model_root(spark, model_root, "lr_grid"), uuid.uuid4().hex
     for rate in rates:
         _, scored = wide_deep_scores(train, test, seed, max_iter=60, step=rate, solver="gd")
         rep = ML.test_report(scored).select(F.lit(float(rate)).alias("learning_rate"),
                                             "accuracy", "roc_auc")
-        rep.write.mode("append").parquet(f"{base}/trials")
-    return spark.read.parquet(f"{base}/trials")
+        rep.withColumn("call", F.lit(call)).write.mode("append").parquet(f"{base}/trials")
+    return spark.read.parquet(f"{base}/trials").where(F.col("call") == call).drop("call")

@@ -28,8 +28,13 @@ def write_sample_folders(df: DataFrame, out: str, split_col: str = "split") -> N
      .write.mode("overwrite").option("header", True).partitionBy(split_col).csv(out))
 
 
+#: A comma outside quotes: an even number of quotes follows it.
+_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+_QUOTE = "\x01"  # stands for an escaped quote while a line is taken apart
+
+
 def _unquote(c: F.Column) -> F.Column:
-    return F.regexp_replace(c, r'^"(.*)"$', "$1")
+    return F.replace(F.regexp_replace(c, r'^"(.*)"$', "$1"), F.lit(_QUOTE), F.lit('"'))
 
 
 def parse_sample_lines(lines: DataFrame) -> DataFrame:
@@ -38,7 +43,8 @@ def parse_sample_lines(lines: DataFrame) -> DataFrame:
     Header lines are dropped. ``_bad`` is true for malformed records.
     """
     body = lines.where(F.trim(F.regexp_replace("line", r"\r$", "")) != HEADER)
-    fields = F.split(F.regexp_replace("line", r"\r$", ""), ",", -1)
+    escaped = F.replace(F.regexp_replace("line", r"\r$", ""), F.lit('\\"'), F.lit(_QUOTE))
+    fields = F.split(escaped, _SEPARATOR, -1)
     parsed = {}
     bad = F.size(fields) != len(schemas.SAMPLE_FIELDS)
     for i, (name, dtype) in enumerate(schemas.SAMPLE_FIELDS):

@@ -16,6 +16,11 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(root: str, name: str) -> str:
+    """The table's path for a stream; written as a pattern, it may name a file or a folder of files."""
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan table ``name`` under ``root`` with its declared schema."""
     schema = schemas.TABLES.get(name)

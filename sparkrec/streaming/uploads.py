@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from sparkrec import schemas
 from sparkrec.session import scratch_path
 from sparkrec.sources import uploads as U
+from sparkrec.sources.tables import stream_path
 
 
 def _write_batch(out: str):
@@ -57,7 +58,6 @@ def rating_upload_stream(spark: SparkSession, root: str, out: str | None = None,
     """Run the ingest stream over ``root``'s upload lines until caught up; return its rows."""
     out = out or scratch_path(spark, "upload-stream-out")
     checkpoint = checkpoint or scratch_path(spark, "upload-stream-checkpoint")
-    q = start_upload_stream(spark, root, out, checkpoint,
-                         pattern="rating_uploads.parquet")
+    q = start_upload_stream(spark, stream_path(root, "rating_uploads"), out, checkpoint)
     q.awaitTermination()
     return ingested_ratings(spark, out)

@@ -66,13 +66,13 @@ def test_unknown_item_and_numeric_time_order(spark):
 
 
 def test_genre_ties_follow_first_occurrence(spark):
-    genres = ["Action|Adventure|Sci-Fi|Thriller", "Crime|Horror|Thriller"]
+    genres = ["War|Musical|Western|Drama", "Comedy|Drama|IMAX"]
     movies = _movies(spark, [(1, "A (2000)", genres[0]), (2, "B (2000)", genres[1]),
                              (3, "C (2000)", "Drama")])
     rows = [(1, 1, 5.0, 1), (1, 2, 5.0, 2), (1, 3, 1.0, 3)]
     last = [r for r in S.build_samples(_ratings(spark, rows), movies).collect() if r.ts == 3][0]
     got = [last.user_genre_1, last.user_genre_2, last.user_genre_3, last.user_genre_4, last.user_genre_5]
-    assert got == ["Thriller", "Action", "Adventure", "Sci-Fi", "Crime"]
+    assert got == ["Drama", "War", "Musical", "Western", "Comedy"]
 
 
 def test_unknown_genre_tokens_are_counted(spark):
