@@ -27,6 +27,8 @@ from sparkrec.sources.tables import table_path
 BANDS, ROWS = 42, 6
 REGISTERS = BANDS * ROWS
 MANTISSA_BITS = 10
+#: Each round compares with so many times the hubs of the one before.
+MORE_HUBS = 16
 _FILLERS = mix(np.arange(7, 7 + REGISTERS, dtype=np.uint64)) | np.uint64(1)
 _BAND_SEED = mix(np.arange(1000, 1000 + BANDS, dtype=np.uint64))
 
@@ -230,7 +232,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     order = Window.partitionBy("bucket").orderBy(F.desc("met"), "id")
     while True:
         open_ = saved(unconnected(open_, roots), "open-buckets")
-        if hubs == 4:
+        if hubs == MORE_HUBS:
             # what bands could not tell apart, rare shingles do
             open_ = shared_buckets(rare_shingles(docs, open_.select("id").distinct(), size, percent))
             open_ = saved(unconnected(open_, roots), "open-buckets")
@@ -241,12 +243,13 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
         h = centres.select("bucket", F.col("id").alias("hub"), F.col("root").alias("hub_root"))
         pairs = (open_.join(h, "bucket").filter(F.col("hub_root") != F.col("root"))
                  .select(F.least("hub", "id").alias("a"), F.greatest("hub", "id").alias("b")).distinct())
-        found = confirmed_links(pairs, first, docs, size, percent)
-        links = saved(found if links is None else links.unionByName(found), "links")
-        roots = connected_components(links)
+        found = saved(confirmed_links(pairs, first, docs, size, percent), "links")
+        if not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
+            roots = connected_components(links)
         # the hubs have met every member of their buckets; the others go on
         open_ = open_.join(centres, ["bucket", "id"], "left_anti")
-        hubs *= 4
+        hubs *= MORE_HUBS
     grouped = members if roots is None else members.join(roots, F.col("id") == F.col("node"), "left")
     root = F.col("id") if roots is None else F.coalesce("root", "id")
     return grouped.select("doc_id", "n_shingles", F.coalesce(root, "doc_id").alias("component_id"))
