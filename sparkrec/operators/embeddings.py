@@ -87,13 +87,13 @@ def parse_vector_lines(lines: DataFrame, dim: int = DIM) -> DataFrame:
     parts = F.split(rest, " ", -1)
     values_ok = F.forall(parts, lambda p: p.rlike(f"^{_NUM}$"))
     vector = F.transform(parts, lambda p: p.try_cast("double"))
-    reason = (F.when(t == "", "empty line")
-              .when(~has_colon, "missing colon")
-              .when(~id_text.rlike(r"^\d+$") | id_text.try_cast("long").isNull(), "bad id")
-              .when(F.size(parts) != dim, "wrong number of values")
-              .when(F.exists(parts, lambda p: F.lower(p).rlike("nan|inf")), "non-finite value")
-              .when(~values_ok, "not a number")
-              .when(F.exists(vector, lambda x: x.isNull() | (F.abs(x) == float("inf"))), "non-finite value"))
+    reason = (F.when(t == "", "empty")
+              .when(~has_colon, "id")
+              .when(~id_text.rlike(r"^\d+$") | id_text.try_cast("long").isNull(), "id")
+              .when((F.size(parts) != dim) | F.array_contains(parts, ""), "count")
+              .when(F.exists(parts, lambda p: F.lower(p).rlike("nan|inf")), "value")
+              .when(~values_ok, "value")
+              .when(F.exists(vector, lambda x: x.isNull() | (F.abs(x) == float("inf"))), "value"))
     return lines.select(
         "line",
         F.when(reason.isNull(), id_text.cast("long")).alias("item_id"),
@@ -116,7 +116,7 @@ def load_vectors(lines: DataFrame, dim: int = DIM) -> tuple[DataFrame, DataFrame
         F.first("vector").alias("vector"))
     good = per_id.where(F.col("_variants") == 1).select("item_id", "vector")
     conflicts = (valid.join(per_id.where(F.col("_variants") > 1).select("item_id"), "item_id")
-                 .select("line", F.lit("conflicting lines for one id").alias("reason")))
+                 .select("line", F.lit("conflict").alias("reason")))
     bad = parsed.where(F.col("reason").isNotNull()).select("line", "reason").unionByName(conflicts)
     return good, bad
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkrec.operators import embeddings as E
+from sparkrec.session import scratch_path
 from sparkrec.sources import tables
 
 
@@ -20,10 +21,12 @@ def item_vectors_load(spark: SparkSession, root: str) -> DataFrame:
     return item_vectors(spark, root)
 
 
-def item_vector_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """The rejected lines of the embedding file, each with its reason."""
+def item_vector_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The rejected lines of the embedding file, each with its reason, written as a table."""
     _, bad = E.load_vectors(tables.read_table(spark, root, "item_vector_lines"))
-    return bad
+    out = out or scratch_path(spark, "vector-quarantine")
+    bad.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def similar_items_cosine(spark: SparkSession, root: str, k: int = 20) -> DataFrame:

@@ -37,13 +37,13 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     item = F.when(f[1].rlike(_INT), f[1].try_cast("long"))
     rating = F.when(f[2].rlike(_DECIMAL), f[2].try_cast("double"))
     ts = F.when(f[3].rlike(_INT), f[3].try_cast("long"))
-    reason = (F.when(F.size(fields) != 4, "expected 4 fields")
-              .when(user.isNull(), "user id is not an integer")
-              .when(item.isNull(), "item id is not an integer")
-              .when(rating.isNull(), "rating is not a decimal number")
-              .when((rating < 0.5) | (rating > 5.0), "rating outside 0.5..5.0")
-              .when(ts.isNull(), "time is not an integer")
-              .when(ts <= 0, "time is not positive"))
+    reason = (F.when(F.size(fields) != 4, "fields")
+              .when(user.isNull(), "user_id")
+              .when(item.isNull(), "item_id")
+              .when(rating.isNull(), "rating")
+              .when((rating < 0.5) | (rating > 5.0), "rating")
+              .when(ts.isNull(), "ts")
+              .when(ts <= 0, "ts"))
     kind = (F.when(is_blank, "blank").when(is_header, "header")
             .when(reason.isNull(), "valid").otherwise("invalid"))
     return lines.select("*", kind.alias("kind"),

@@ -47,7 +47,7 @@ def test_bad_vector_lines_are_quarantined(spark):
     lines = ["1:" + " ".join(["1"] * 10), "2:1e999 " + " ".join(["1"] * 9), "9" * 25 + ":" + " ".join(["1"] * 10)]
     good, bad = embeddings.load_vectors(spark.createDataFrame([(x,) for x in lines], "line string"))
     assert [r.item_id for r in good.collect()] == [1]
-    assert sorted(r.reason for r in bad.collect()) == ["bad id", "non-finite value"]
+    assert sorted(r.reason for r in bad.collect()) == ["id", "value"]
 
 
 def test_quoted_fields_survive_the_round_trip(spark, tmp_path):
@@ -63,3 +63,22 @@ def test_stream_reads_a_folder_of_part_files(spark, small_root, tmp_path):
     lines.repartition(3).write.parquet(f"{tmp_path}/rating_uploads.parquet")
     streamed = uploads.rating_upload_stream(spark, str(tmp_path)).count()
     assert streamed == ingest.rating_upload_ingest(spark, small_root).count() > 0
+
+
+def test_quarantines_hold_what_ingest_leaves_out(spark, small_root):
+    lines = tables.read_table(spark, small_root, "rating_uploads").dropDuplicates(["file_name", "line_no"])
+    bad = ingest.rating_upload_quarantine(spark, small_root)
+    reasons = {r.reason for r in bad.select("reason").distinct().collect()}
+    assert "fields" in reasons and reasons <= {"fields", "user_id", "item_id", "rating", "ts"}
+    good = ingest.rating_upload_ingest(spark, small_root)
+    key = ["file_name", "line_no"]
+    rest = lines.join(bad, key, "left_anti").join(good, key, "left_anti")
+    assert rest.filter(~F.lower("line").contains("userid") & (F.trim("line") != "")).count() == 0
+
+
+def test_normalized_digits_are_scaled_once(spark, small_root):
+    found = ingest.digits_normalized_export(spark, small_root)
+    raw = ingest.digit_matrix_read(spark, small_root).filter("split <> 'test'").select(
+        "split", "label", F.transform("features", lambda x: x / 255).alias("features"))
+    assert found.count() == raw.count() > 0
+    assert found.exceptAll(raw).isEmpty()

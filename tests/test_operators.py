@@ -61,8 +61,7 @@ def test_vector_lines_parse_and_reject(spark):
     assert set(got) == {1, 2}
     assert got[2] == [0.001] * 10
     reasons = {r.reason for r in bad.collect()}
-    assert {"wrong number of values", "non-finite value", "missing colon", "empty line",
-            "conflicting lines for one id"} <= reasons
+    assert {"count", "value", "id", "empty", "conflict"} <= reasons
 
 
 def test_similar_items_match_brute_force(spark):
