@@ -65,12 +65,12 @@ def test_stream_reads_a_folder_of_part_files(spark, small_root, tmp_path):
     assert streamed == ingest.rating_upload_ingest(spark, small_root).count() > 0
 
 
-def test_quarantines_hold_what_ingest_leaves_out(spark, small_root):
-    lines = tables.read_table(spark, small_root, "rating_uploads").dropDuplicates(["file_name", "line_no"])
-    bad = ingest.rating_upload_quarantine(spark, small_root)
+def test_quarantines_hold_what_ingest_leaves_out(spark, data_root):
+    lines = tables.read_table(spark, data_root, "rating_uploads").dropDuplicates(["file_name", "line_no"])
+    bad = ingest.rating_upload_quarantine(spark, data_root)
     reasons = {r.reason for r in bad.select("reason").distinct().collect()}
     assert "fields" in reasons and reasons <= {"fields", "user_id", "item_id", "rating", "ts"}
-    good = ingest.rating_upload_ingest(spark, small_root)
+    good = ingest.rating_upload_ingest(spark, data_root)
     key = ["file_name", "line_no"]
     rest = lines.join(bad, key, "left_anti").join(good, key, "left_anti")
     assert rest.filter(~F.lower("line").contains("userid") & (F.trim("line") != "")).count() == 0
