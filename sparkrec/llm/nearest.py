@@ -31,12 +31,12 @@ def valid_vectors(rows: DataFrame, vector: str) -> DataFrame:
 
 def neighbour_graph(vectors: np.ndarray, degree: int = 10) -> np.ndarray:
     """Each vector's ``degree`` nearest others by inner product."""
-    found = []
-    for i in range(0, len(vectors), 1024):
-        near = vectors[i:i + 1024] @ vectors.T
-        near[np.arange(len(near)), np.arange(i, i + len(near))] = -np.inf
-        found.append(np.argpartition(-near, degree, axis=1)[:, :degree])
-    return np.concatenate(found)
+    found = np.empty((len(vectors), degree), np.int64)
+    for i in range(0, len(vectors), 128):
+        far = -(vectors[i:i + 128] @ vectors.T)
+        far[np.arange(len(far)), np.arange(i, i + len(far))] = np.inf
+        found[i:i + 128] = np.argpartition(far, degree, axis=1)[:, :degree]
+    return found
 
 
 def balanced_partitions(vectors: np.ndarray, graph: np.ndarray, parts: int, slack: float = 1.2,
