@@ -16,7 +16,7 @@ import datetime as _dt
 import logging
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -31,6 +31,7 @@ log = logging.getLogger("sparkrec.models")
 
 OUTPUT = ["user_id", "ts", "item_id", "label", "score"]
 RANK = 10
+FACTOR_TABLES = ("user_factors", "item_factors")
 
 
 def version_stamp(now: _dt.datetime | None = None) -> str:
@@ -38,13 +39,30 @@ def version_stamp(now: _dt.datetime | None = None) -> str:
     return (now or _dt.datetime.now(_dt.timezone.utc)).strftime("%Y%m%d%H%M%S")
 
 
-def save_versioned(model, root: str, version: str | None = None) -> str:
-    """Save an MLlib model under ``root/<version>`` and return that path."""
+def save_versioned(model, root: str, version: str | None = None, factors=None) -> str:
+    """Save an MLlib model under ``root/<version>`` and return that path.
+
+    ``factors``, the user and item tables that the model's inputs need, go beside it.
+    """
     path = f"{root.rstrip('/')}/{version or version_stamp()}"
     model.write().overwrite().save(path)
+    for name, table in zip(FACTOR_TABLES, factors or (), strict=False):
+        table.write.mode("overwrite").parquet(f"{path}/{name}")
     return path
 
 
+def load_newest(spark, root: str) -> tuple[PipelineModel, list[DataFrame]]:
+    """The newest pipeline under ``root`` and its factor tables (none if it has none)."""
+    version = latest_version(spark, root)
+    if version is None:
+        raise FileNotFoundError(f"no saved model under {root}")
+    path = f"{root.rstrip('/')}/{version}"
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{FACTOR_TABLES[0]}")
+    has_factors = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
+    factors = [spark.read.parquet(f"{path}/{name}") for name in FACTOR_TABLES] if has_factors else []
+    return PipelineModel.load(path), factors
+
+
 def latest_version(spark, root: str) -> str | None:
     """The largest numeric version folder under ``root`` (listed through Hadoop)."""
     jvm = spark.sparkContext._jvm
@@ -114,6 +132,11 @@ def positive_score(probability: Column) -> Column:
     return F.get(vector_to_array(probability), 1)
 
 
+def scored_rows(model, rows: DataFrame) -> DataFrame:
+    """``user_id, ts, item_id, label, score`` of rows that carry the model's inputs."""
+    return model.transform(rows).select(*OUTPUT[:-1], positive_score(F.col("probability")).alias("score"))
+
+
 def test_report(scored: DataFrame) -> DataFrame:
     """One row of test metrics: n_test, accuracy, log_loss, roc_auc, pr_auc.
 
@@ -147,8 +170,7 @@ def fit_array_mlp(train: DataFrame, test: DataFrame, x: Column, n_inputs: int,
     tr = persist(train.where(F.col("label").isNotNull()).withColumn("raw", array_to_vector(x)))
     model = mlp_pipeline(n_inputs, hidden, seed, max_iter, step, solver).fit(tr)
     tr.unpersist()
-    scored = model.transform(test.withColumn("raw", array_to_vector(x)))
-    return model, scored.select(*OUTPUT[:-1], positive_score(F.col("probability")).alias("score"))
+    return model, scored_rows(model, test.withColumn("raw", array_to_vector(x)))
 
 
 def fit_vector_classifier(train: DataFrame, test: DataFrame, estimator, stages: list):
@@ -156,5 +178,4 @@ def fit_vector_classifier(train: DataFrame, test: DataFrame, estimator, stages:
     tr = persist(train.where(F.col("label").isNotNull()))
     model = Pipeline(stages=[*stages, estimator]).fit(tr)
     tr.unpersist()
-    scored = model.transform(test)
-    return model, scored.select(*OUTPUT[:-1], positive_score(F.col("probability")).alias("score"))
+    return model, scored_rows(model, test)

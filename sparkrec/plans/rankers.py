@@ -5,6 +5,10 @@ only (split at the exact 80% time cutoff), fits on ``split = 'train'`` and
 returns ``user_id, ts, item_id, label, score`` for every test row. The fitted
 model is saved under ``<model_root>/<name>/<YYYYmmddHHMMSS>``; without a
 ``model_root`` a fresh folder under the shared checkpoint folder is used.
+
+Id factors are learned from labels, so a network fitted on the same rows would
+trust them too much. Factors, networks and the wide part therefore learn from
+disjoint shares of the training rows.
 """
 
 from __future__ import annotations
@@ -28,6 +32,10 @@ from sparkrec.session import scratch_path
 from sparkrec.sources import tables
 
 CROSS_BUCKETS = 10_000
+#: Users share this many indicator positions, so a model's size does not grow with them.
+USER_BUCKETS = 1 << 16
+#: Quarters of the training rows, by a hash of the row.
+FACTOR_ROWS, NETWORK_ROWS = (0, 1), (2, 3)
 
 
 def _model_root(spark: SparkSession, model_root: str | None, name: str) -> str:
@@ -47,6 +55,11 @@ def _split(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return s.where(F.col("split") == "train"), s.where(F.col("split") == "test")
 
 
+def _quarters(rows: DataFrame, which: tuple[int, ...]) -> DataFrame:
+    """The given quarters of the rows."""
+    return rows.where(F.pmod(F.xxhash64("user_id", "item_id", "ts"), F.lit(4)).isin(*which))
+
+
 def _numerics() -> F.Column:
     return F.array(*ML.numeric_columns())
 
@@ -55,15 +68,17 @@ def _genre_index_array() -> F.Column:
     return F.array(*[in_vocab_index(c, GENRES).cast("double") for c in X.GENRE_COLUMNS])
 
 
-def _save(spark, model, model_root, name, scored: DataFrame | None = None) -> str:
-    """Save the model under a new version; with ``scored``, also append its test report.
+def _save(spark, model, model_root, name, scored: DataFrame | None = None, factors=None) -> str:
+    """Save the model and its id ``factors`` under a new version.
+
+    With ``scored``, also append its test report.
 
     The report (n_test, accuracy, log_loss, roc_auc, pr_auc, version) goes to
     ``<model_root>/<name>/metrics`` and to the log.
     """
     base = _model_root(spark, model_root, name)
     version = ML.version_stamp()
-    path = ML.save_versioned(model, base, version)
+    path = ML.save_versioned(model, base, version, factors)
     if scored is not None:
         report = ML.test_report(scored).withColumn("version", F.lit(version))
         report.write.mode("append").parquet(f"{base}/metrics")
@@ -71,61 +86,85 @@ def _save(spark, model, model_root, name, scored: DataFrame | None = None) -> st
     return path
 
 
+def _embedding_inputs() -> F.Column:
+    return F.concat("uf", "if_", _numerics())
+
+
 def embedding_mlp_scores(train: DataFrame, test: DataFrame, seed: int = 7,
-                         max_iter: int = 20, step: float = 0.03, solver: str = "l-bfgs"):
+                         max_iter: int = 20, step: float = 0.03, solver: str = "l-bfgs",
+                         network_rows: tuple[int, ...] = NETWORK_ROWS):
     """ALS id embeddings (width 10) plus seven numerics through a 128-128 network."""
-    _, users, items = ML.als_factors(train, seed=seed)
-    tr, te = ML.with_factors(train, users, items), ML.with_factors(test, users, items)
-    x = F.concat("uf", "if_", _numerics())
-    model, scored = ML.fit_array_mlp(tr, te, x, 2 * ML.RANK + 7, [128, 128], seed, max_iter,
-                                     step, solver)
-    return model, scored, (users, items)
+    _, *factors = ML.als_factors(_quarters(train, FACTOR_ROWS), seed=seed)
+    tr = ML.with_factors(_quarters(train, network_rows), *factors)
+    model, scored = ML.fit_array_mlp(tr, ML.with_factors(test, *factors), _embedding_inputs(),
+                                     2 * ML.RANK + 7, [128, 128], seed, max_iter, step, solver)
+    return model, scored, factors
 
 
 def embedding_mlp_ranker(spark: SparkSession, root: str, model_root: str | None = None,
                          seed: int = 7) -> DataFrame:
     train, test = _split(spark, root)
-    model, scored, _ = embedding_mlp_scores(train, test, seed)
-    _save(spark, model, model_root, "embedding_mlp", scored)
+    model, scored, factors = embedding_mlp_scores(train, test, seed)
+    _save(spark, model, model_root, "embedding_mlp", scored, factors)
     return scored
 
 
+def _wide_inputs(rows: DataFrame, deep, factors) -> DataFrame:
+    """The deep network's score as a logit, and the bucket of the candidate-history cross."""
+    f = ML.with_factors(rows, *factors).withColumn("raw", array_to_vector(_embedding_inputs()))
+    p = ML.positive_score(F.col("probability"))
+    clipped = F.least(F.greatest(p, F.lit(1e-6)), F.lit(1 - 1e-6))
+    scored = deep.transform(f).withColumn("deep_logit", F.log(clipped / (1 - clipped)))
+    h = X.md5_hash32(7, F.col("item_id"), F.coalesce(F.col("recent_item_1"), F.lit(0)))
+    return scored.drop("features", "probability", "prediction", "rawPrediction", "raw").withColumn(
+        "cross_bucket", F.pmod(h, F.lit(CROSS_BUCKETS)).cast("double"))
+
+
 def wide_deep_scores(train: DataFrame, test: DataFrame, seed: int = 7, max_iter: int = 20,
                      step: float = 0.03, solver: str = "l-bfgs"):
-    """Deep network score (as a logit) and the one-hot cross, combined under one sigmoid."""
-    deep, _, (users, items) = embedding_mlp_scores(train, test, seed, max_iter, step, solver)
-    x = F.concat("uf", "if_", _numerics())
-
-    def with_parts(df: DataFrame) -> DataFrame:
-        f = ML.with_factors(df, users, items).withColumn("raw", array_to_vector(x))
-        p = ML.positive_score(F.col("probability"))
-        clipped = F.least(F.greatest(p, F.lit(1e-6)), F.lit(1 - 1e-6))
-        scored = deep.transform(f).withColumn("deep_logit", F.log(clipped / (1 - clipped)))
-        h = X.md5_hash32(7, F.col("item_id"), F.coalesce(F.col("recent_item_1"), F.lit(0)))
-        return scored.drop("features", "probability", "prediction", "rawPrediction", "raw").withColumn(
-            "cross_bucket", F.pmod(h, F.lit(CROSS_BUCKETS)).cast("double"))
+    """Deep network score (as a logit) and the one-hot cross, combined under one sigmoid.
 
+    The wide part learns from rows that neither the network nor the factors have seen.
+    """
+    deep_rows, wide_rows = NETWORK_ROWS
+    deep, _, factors = embedding_mlp_scores(train, test, seed, max_iter, step, solver, (deep_rows,))
     stages = [
         OneHotEncoder(inputCols=["cross_bucket"], outputCols=["cross_vec"], dropLast=False,
                       handleInvalid="keep"),
         VectorAssembler(inputCols=["deep_logit", "cross_vec"], outputCol="features"),
     ]
     lr = LogisticRegression(maxIter=50, regParam=0.01, labelCol="label", featuresCol="features")
-    wide, scored = ML.fit_vector_classifier(with_parts(train), with_parts(test), lr, stages)
-    return (deep, wide), scored
+    wide, scored = ML.fit_vector_classifier(
+        _wide_inputs(_quarters(train, (wide_rows,)), deep, factors),
+        _wide_inputs(test, deep, factors), lr, stages)
+    return (deep, wide, factors), scored
 
 
 def wide_deep_ranker(spark: SparkSession, root: str, model_root: str | None = None,
                      seed: int = 7) -> DataFrame:
     train, test = _split(spark, root)
-    (deep, wide), scored = wide_deep_scores(train, test, seed)
+    (deep, wide, factors), scored = wide_deep_scores(train, test, seed)
     base = _model_root(spark, model_root, "wide_deep")
-    version = ML.version_stamp()
-    ML.save_versioned(deep, f"{base}/deep", version)
-    _save(spark, wide, f"{base}", "wide", scored)
+    _save(spark, deep, base, "deep", factors=factors)
+    _save(spark, wide, base, "wide", scored)
     return scored
 
 
+def score_saved(spark: SparkSession, samples: DataFrame, model_root: str, name: str) -> DataFrame:
+    """Score samples with the newest saved ``embedding_mlp``, ``neural_cf``, ``two_tower`` or ``wide_deep``."""
+    base = f"{model_root.rstrip('/')}/{name}"
+    if name == "wide_deep":
+        deep, factors = ML.load_newest(spark, f"{base}/deep")
+        model, _ = ML.load_newest(spark, f"{base}/wide")
+        return ML.scored_rows(model, _wide_inputs(samples, deep, factors))
+    model, factors = ML.load_newest(spark, base)
+    rows = ML.with_factors(samples, *factors)
+    inputs = {"embedding_mlp": ("raw", _embedding_inputs()), "neural_cf": ("raw", F.concat("uf", "if_")),
+              "two_tower": ("features", F.array(dot("uf", "if_")))}
+    column, x = inputs[name]
+    return ML.scored_rows(model, rows.withColumn(column, array_to_vector(x)))
+
+
 def _indicators(train: DataFrame, test: DataFrame, spark: SparkSession, root: str):
     """Indicator positions split into the four one-hot blocks (item, user, two genres)."""
     n = tables.movies(spark, root).select(F.max("item_id")).scalar()
@@ -138,27 +177,17 @@ def _indicators(train: DataFrame, test: DataFrame, spark: SparkSession, root: st
             .otherwise(0).cast("double"),
             "_ig": F.when(ig >= 0, ig).otherwise(len(GENRES)).cast("double"),
             "_ug": F.when(ug >= 0, ug).otherwise(len(GENRES)).cast("double"),
+            "_user": F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("double"),
             "_nums": array_to_vector(_numerics()),
         })
 
-    users = X.user_ranks(train)
-    z = F.lit(0.0)
-
-    def with_user(df: DataFrame) -> DataFrame:
-        # Users unseen in training share the spare last position of the user block.
-        return idx(df).join(users, "user_id", "left").withColumn(
-            "_user", F.coalesce(F.col("user_rank").cast("double"), z - 1.0)).drop("user_rank")
-
-    m = users.count()
-    tr = with_user(train)
-    te = with_user(test).withColumn("_user", F.when(F.col("_user") < 0, float(m)).otherwise(F.col("_user")))
     stages = [
         OneHotEncoder(inputCols=["_item", "_user", "_ig", "_ug"],
                       outputCols=["_item_v", "_user_v", "_ig_v", "_ug_v"], dropLast=False,
                       handleInvalid="keep"),
         StandardScaler(inputCol="_nums", outputCol="_nums_s", withMean=False, withStd=True),
     ]
-    return tr, te, stages
+    return idx(train), idx(test), stages
 
 
 def fm_ranker(spark: SparkSession, root: str, model_root: str | None = None,
@@ -202,10 +231,10 @@ def neural_cf_ranker(spark: SparkSession, root: str, model_root: str | None = No
                      seed: int = 7) -> DataFrame:
     """ALS user and item factors (rank 10) concatenated through a 10-10 network."""
     train, test = _split(spark, root)
-    _, users, items = ML.als_factors(train, seed=seed)
-    tr, te = ML.with_factors(train, users, items), ML.with_factors(test, users, items)
+    _, *factors = ML.als_factors(_quarters(train, FACTOR_ROWS), seed=seed)
+    tr, te = (ML.with_factors(rows, *factors) for rows in (_quarters(train, NETWORK_ROWS), test))
     model, scored = ML.fit_array_mlp(tr, te, F.concat("uf", "if_"), 2 * ML.RANK, [10, 10], seed)
-    _save(spark, model, model_root, "neural_cf", scored)
+    _save(spark, model, model_root, "neural_cf", scored, factors)
     return scored
 
 
@@ -217,32 +246,28 @@ def two_tower_ranker(spark: SparkSession, root: str, model_root: str | None = No
     the user tower is ``[factors, user bias, 1]`` and the item tower
     ``[factors, 1, item bias]``, where a bias is the mean training label of the
     user or item minus the overall mean. Their dot product is factor affinity
-    plus both biases; ``a`` and ``b`` are fitted on the training rows. Ids
-    unseen in training get zero factors and bias, keeping the constant slot.
+    plus both biases; ``a`` and ``b`` are fitted on other training rows. Ids
+    unseen in training get zero vectors.
     """
     train, test = _split(spark, root)
     rank = ML.RANK - 2
-    _, users, items = ML.als_factors(train, rank=rank, seed=seed)
-    overall = train.select(F.avg("label")).scalar()
-    ub = train.groupBy("user_id").agg((F.avg("label") - overall).alias("_ub"))
-    ib = train.groupBy("item_id").agg((F.avg("label") - overall).alias("_ib"))
+    seen = _quarters(train, FACTOR_ROWS)
+    _, users, items = ML.als_factors(seen, rank=rank, seed=seed)
+    overall = seen.select(F.avg("label")).scalar()
+    ub = seen.groupBy("user_id").agg((F.avg("label") - overall).alias("_ub"))
+    ib = seen.groupBy("item_id").agg((F.avg("label") - overall).alias("_ib"))
     users = users.join(ub, "user_id").select(
         "user_id", F.concat("uf", F.array("_ub", F.lit(1.0))).alias("uf"))
     items = items.join(ib, "item_id").select(
         "item_id", F.concat("if_", F.array(F.lit(1.0), "_ib")).alias("if_"))
 
-    unseen_user = F.array(*[F.lit(0.0)] * (rank + 1), F.lit(1.0))
-    unseen_item = F.array(*[F.lit(0.0)] * rank, F.lit(1.0), F.lit(0.0))
-
     def towers(df: DataFrame) -> DataFrame:
-        f = (df.join(users, "user_id", "left").join(items, "item_id", "left")
-             .withColumn("uf", F.coalesce("uf", unseen_user))
-             .withColumn("if_", F.coalesce("if_", unseen_item)))
-        return f.withColumn("features", array_to_vector(F.array(dot("uf", "if_"))))
+        return ML.with_factors(df, users, items).withColumn(
+            "features", array_to_vector(F.array(dot("uf", "if_"))))
 
     lr = LogisticRegression(maxIter=50, labelCol="label", featuresCol="features")
-    model, scored = ML.fit_vector_classifier(towers(train), towers(test), lr, [])
-    _save(spark, model, model_root, "two_tower", scored)
+    model, scored = ML.fit_vector_classifier(towers(_quarters(train, NETWORK_ROWS)), towers(test), lr, [])
+    _save(spark, model, model_root, "two_tower", scored, (users, items))
     return scored
 
 
@@ -293,10 +318,10 @@ def ranker_train_gate(spark: SparkSession, root: str, model_root: str | None = N
     model is also written to ``<model_root>/wide_deep/published/<version>``.
     """
     train, test = _split(spark, root)
-    (deep, wide), scored = wide_deep_scores(train, test, seed)
+    (deep, wide, factors), scored = wide_deep_scores(train, test, seed)
     base = _model_root(spark, model_root, "wide_deep")
     version = ML.version_stamp()
-    ML.save_versioned(deep, f"{base}/deep", version)
+    ML.save_versioned(deep, f"{base}/deep", version, factors)
     ML.save_versioned(wide, f"{base}/wide", version)
     report = ML.test_report(scored)
     row = report.select(F.lit("wide_deep").alias("model"), "n_test", "accuracy", "log_loss",
@@ -306,7 +331,7 @@ def ranker_train_gate(spark: SparkSession, root: str, model_root: str | None = N
     row.write.mode("append").parquet(f"{base}/metrics")
     promoted = spark.read.parquet(f"{base}/metrics").where(F.col("version") == version)
     if promoted.where("promoted").count() > 0:
-        ML.save_versioned(deep, f"{base}/published/deep", version)
+        ML.save_versioned(deep, f"{base}/published/deep", version, factors)
         ML.save_versioned(wide, f"{base}/published/wide", version)
     return promoted.drop("version")
 
