@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkrec.llm.components import connected_components, saved
@@ -179,10 +179,10 @@ def shared_buckets(members: DataFrame) -> DataFrame:
 
 def unconnected(members: DataFrame, roots: DataFrame | None) -> DataFrame:
     """Members of the buckets that still hold more than one component, with their ``root``."""
-    members = members.select("id", "bucket", "met")
-    members = members.withColumn("root", F.col("id")) if roots is None else (
-        members.join(roots, F.col("id") == F.col("node"), "left")
-        .select("id", "bucket", "met", F.coalesce("root", "id").alias("root")))
+    if roots is None:
+        return members.withColumn("root", F.col("id"))
+    members = (members.drop("root").join(roots, F.col("id") == F.col("node"), "left")
+               .withColumn("root", F.coalesce("root", "id")).drop("node"))
     apart = members.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y"))
     return members.join(apart.filter("x < y").select("bucket"), "bucket", "left_semi")
 
@@ -190,6 +190,9 @@ def unconnected(members: DataFrame, roots: DataFrame | None) -> DataFrame:
 def rare_shingles(docs: DataFrame, ids: DataFrame, size: int, percent: int) -> DataFrame:
     """``id`` and ``bucket`` for each document's rarest shingles, enough that no link is lost.
 
+    ``n`` is the size of the document's set, and ``rest`` how many of it are no rarer than
+    the bucket's shingle, itself included.
+
     Two similar sets of n shingles or more share at least ``percent`` of n. If a set's
     others are fewer than that, one of its rarest must be shared, and also be among the
     rarest of the other set. Documents that have only a common passage in common do not meet.
@@ -209,7 +212,17 @@ def rare_shingles(docs: DataFrame, ids: DataFrame, size: int, percent: int) -> D
     ranked = sets.join(common, "bucket").withColumns({
         "place": F.row_number().over(order), "shared": F.count("*").over(Window.partitionBy("id"))})
     enough = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    return ranked.filter(F.col("n") - F.col("shared") + F.col("place") <= enough).select("id", "bucket")
+    return ranked.filter(F.col("n") - F.col("shared") + F.col("place") <= enough).select(
+        "id", "bucket", "n", (F.col("shared") - F.col("place") + 1).alias("rest"))
+
+
+def may_link(percent: int) -> Column:
+    """Whether a document and a hub that meet in a bucket can still be similar enough.
+
+    In the bucket of the rarest shingle that both hold, they share no more than the smaller
+    ``rest``. A pair that fails in a later bucket has been judged in that one.
+    """
+    return (F.least("rest", "hub_rest") * (100 + percent) >= (F.col("n") + F.col("hub_n")) * percent)
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -228,21 +241,23 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     first = saved(sketches.withColumnRenamed("doc_id", "id").drop("content").join(
         members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "first-sketches")
 
-    open_, links, roots, hubs = shared_buckets(band_members(first)), None, None, 1
+    # bands tell nothing of what two documents share, so every pair in them may be linked
+    bands = band_members(first).withColumns({"n": F.lit(0), "rest": F.lit(0)})
+    open_, links, roots, hubs = shared_buckets(bands), None, None, 1
     order = Window.partitionBy("bucket").orderBy(F.desc("met"), "id")
     while True:
-        open_ = saved(unconnected(open_, roots), "open-buckets")
         if hubs == MORE_HUBS:
             # what bands could not tell apart, rare shingles do
-            open_ = shared_buckets(rare_shingles(docs, open_.select("id").distinct(), size, percent))
-            open_ = saved(unconnected(open_, roots), "open-buckets")
+            apart = unconnected(open_, roots).select("id").distinct()
+            open_ = shared_buckets(rare_shingles(docs, apart, size, percent))
+        open_ = saved(unconnected(open_, roots), "open-buckets")
         if open_.isEmpty():
             break
         centres = saved(open_.withColumn("place", F.row_number().over(order))
                         .filter(F.col("place") <= hubs).drop("place"), "hubs")
-        h = centres.select("bucket", F.col("id").alias("hub"), F.col("root").alias("hub_root"))
-        pairs = (open_.join(h, "bucket").filter(F.col("hub_root") != F.col("root"))
-                 .select(F.least("hub", "id").alias("a"), F.greatest("hub", "id").alias("b")).distinct())
+        h = centres.select("bucket", *[F.col(c).alias(f"hub_{c}") for c in ("id", "root", "n", "rest")])
+        pairs = (open_.join(h, "bucket").filter((F.col("hub_root") != F.col("root")) & may_link(percent))
+                 .select(F.least("hub_id", "id").alias("a"), F.greatest("hub_id", "id").alias("b")).distinct())
         found = saved(confirmed_links(pairs, first, docs, size, percent), "links")
         if not found.isEmpty():
             links = found if links is None else links.unionByName(found)
