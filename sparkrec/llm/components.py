@@ -42,3 +42,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
         left = saved(apart.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
                      .distinct(), "edges")
     return roots
+
+
+def join_components(roots: DataFrame | None, links: DataFrame) -> DataFrame:
+    """``node`` and ``root`` after more ``links`` (a, b) between nodes of ``roots`` or new ones.
+
+    Only the components that the links touch are joined anew.
+    """
+    if roots is None:
+        return connected_components(links)
+    known = roots.withColumnRenamed("root", "parent")
+    joined = connected_components(_moved(_moved(links, "a", known), "b", known))
+    new = joined.join(roots, "node", "left_anti")
+    return saved(_moved(roots, "root", joined.withColumnRenamed("root", "parent")).unionByName(new), "roots")

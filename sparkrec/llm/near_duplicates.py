@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkrec.llm.components import connected_components, saved
+from sparkrec.llm.components import join_components, saved
 from sparkrec.llm.textarrays import mix, text_chunks, word_hashes, word_shingles
 from sparkrec.sources.tables import table_path
 
@@ -28,7 +28,7 @@ BANDS, ROWS = 42, 6
 REGISTERS = BANDS * ROWS
 MANTISSA_BITS = 10
 #: Each round compares with so many times the hubs of the one before.
-MORE_HUBS = 16
+MORE_HUBS = 64
 _FILLERS = mix(np.arange(7, 7 + REGISTERS, dtype=np.uint64)) | np.uint64(1)
 _BAND_SEED = mix(np.arange(1000, 1000 + BANDS, dtype=np.uint64))
 
@@ -243,7 +243,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
 
     # bands tell nothing of what two documents share, so every pair in them may be linked
     bands = band_members(first).withColumns({"n": F.lit(0), "rest": F.lit(0)})
-    open_, links, roots, hubs = shared_buckets(bands), None, None, 1
+    open_, roots, hubs = shared_buckets(bands), None, 1
     order = Window.partitionBy("bucket").orderBy(F.desc("met"), "id")
     while True:
         if hubs == MORE_HUBS:
@@ -260,8 +260,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
                  .select(F.least("hub_id", "id").alias("a"), F.greatest("hub_id", "id").alias("b")).distinct())
         found = saved(confirmed_links(pairs, first, docs, size, percent), "links")
         if not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            roots = connected_components(links)
+            roots = join_components(roots, found)
         # the hubs have met every member of their buckets; the others go on
         open_ = open_.join(centres, ["bucket", "id"], "left_anti")
         hubs *= MORE_HUBS
