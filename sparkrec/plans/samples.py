@@ -121,9 +121,8 @@ def user_timeline(spark: SparkSession, root: str, user: int = 7) -> DataFrame:
     stats = S.item_stats(S.sample_rows(all_ratings))
     samples = S.build_samples(ratings, tables.movies(spark, root), stats=stats)
     order = ["ts", "item_id", "rating"]
-    w = Window.partitionBy("user_id").orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    return samples.select(F.row_number().over(w).cast("long").alias("position"),
-                          *schemas.SAMPLE_COLUMNS)
+    placed = splits.positions_in_order(samples, ["user_id"], [F.col(c).asc_nulls_first() for c in order])
+    return placed.select((F.col("_pos") + 1).cast("long").alias("position"), *schemas.SAMPLE_COLUMNS)
 
 
 def rating_time_cutoff(spark: SparkSession, root: str, q: float = 0.8) -> DataFrame:
