@@ -20,9 +20,6 @@ from sparkrec.llm.toxicity import fit_toxicity, score_toxicity
 from sparkrec.session import scratch_path
 from sparkrec.sources.tables import table_path
 
-#: Of all words left, the mix takes this share, and no document twice.
-MIX_SHARE = 0.8
-
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the model of all labelled ones finds less than even odds toxic."""
@@ -45,8 +42,9 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the mix takes from each source."""
-    return mix_sources(docs, share=MIX_SHARE, max_epochs=1.0).filter("copies > 0").select(docs.columns)
+    """The documents that the mix takes from each source, each as often as it is taken."""
+    taken = mix_sources(docs)
+    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

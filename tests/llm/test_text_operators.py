@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from sparkrec.llm import language_model, mixing, near_duplicates, packing, repeats
 from sparkrec.llm.suffixes import Suffixes
 
@@ -116,6 +117,14 @@ def test_mix_meets_targets(docs):
     assert {r.source for r in rows} == {None, "a", "b", "é"}
 
 
+def test_pipeline_repeats_documents_as_the_mix_says(spark, docs):
+    copies = {r.doc_id: r.copies for r in mixing.mix_sources(docs).collect()}
+    found = corpus_pipeline.mixed(spark, docs, "")
+    assert found.columns == docs.columns
+    assert Counter(r.doc_id for r in found.collect()) == Counter(copies)
+    assert max(copies.values()) == 2
+
+
 def test_packing_is_an_exact_round_trip(docs, texts):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
