@@ -1,14 +1,16 @@
 """Score texts by a word-pair language model held in a log-frequency Bloom filter.
 
-The corpus is counted by Spark. Words and word pairs enter the filter with the logarithm of
-their count as level, and every task reads smoothed probabilities from it by repeated
-membership probes. Next to it, the exact log probability under single-word counts is
-computed: words common enough to be listed are scored in place, the others by a join.
+The corpus is counted by Spark. All word pairs, and all words but the most common, enter the
+filter with the logarithm of their count as level, and every task reads smoothed probabilities from it by repeated
+membership probes. The filter grows with the corpus. Next to it, the exact log
+probability under single-word counts is computed: words common enough to be listed are
+scored in place, the others by a join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,10 @@ END = np.uint64(0xE4D0F7E4D0F7)
 #: A word is listed if it makes up one in so many tokens, so no more words can be listed.
 MAX_LISTED = 1 << 20
 TOKENS_PER_COUNT = 4_000_000
+#: These bits of a key tell its part of the filter.
+PART_BITS = 0xFFFF
+#: The count that each level stands for.
+COUNT_OF_LEVEL = np.array([0.0] + [np.sqrt(2.0 ** n * (2.0 ** (n + 1) - 1)) for n in range(64)])
 
 
 def text_tokens(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -35,10 +41,15 @@ def text_tokens(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
         yield i, j, np.insert(hashes, ranges[1:], END), ranges + np.arange(len(ranges))
 
 
-def pair_keys(tokens: np.ndarray) -> np.ndarray:
-    """Hash of each token together with the one before it."""
+def pair_keys(tokens: np.ndarray, listed: np.ndarray) -> np.ndarray:
+    """Hash of each token together with the one before it.
+
+    If the token is not ``listed``, the pair is in the same part of the filter as the token,
+    so that both are read there. Such words are rare and cannot crowd a part.
+    """
     before = np.concatenate(([END], tokens[:-1])).astype(np.uint64)
-    return mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens)
+    keys, part = mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens), np.uint64(PART_BITS)
+    return np.where(listed, keys, (keys & ~part) | (tokens & part))
 
 
 def listed_position(words: np.ndarray, tokens: np.ndarray) -> np.ndarray:
@@ -77,15 +88,22 @@ def count_levels(n: str) -> Column:
     return F.length(F.conv(F.col(n).cast("string"), 10, 2))
 
 
-def score_documents(docs: DataFrame, training: DataFrame, max_bytes: int = 64 << 20,
-                    smoothing: float = 200.0) -> DataFrame:
+def filter_parts(entries: DataFrame) -> list:
+    """Broadcast filters that hold all ``entries`` between them."""
+    size = (entries.agg(F.coalesce(F.sum("level"), F.lit(0))).first()[0] * BITS_PER_KEY >> 3) + 4096
+    parts = 1
+    part = F.col("key").bitwiseAND(PART_BITS) % parts
+    return [entries.sparkSession.sparkContext.broadcast(
+        build_filter(entries.filter(part == i), size // parts)) for i in range(parts)]
+
+
+def score_documents(docs: DataFrame, training: DataFrame, smoothing: float = 200.0) -> DataFrame:
     """Scores of ``docs`` (doc_id, text) under a model of the texts in ``training``.
 
     Adds n_tokens (words and one end), n_known (tokens seen in training), train_tokens,
     ``base_score`` (exact, single words) and ``score`` (word pairs, by the filter), both sums
-    of log10 probabilities. Pairs are held for listed words; others fall back to single
-    words. If the entries outgrow ``max_bytes``, the rarest counts are left to the smoothing.
-    Null and empty texts are one end; rows with equal doc_id must hold equal texts.
+    of log10 probabilities. No count is left out. Null and empty texts are one end; rows with equal doc_id
+    must hold equal texts.
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "word-counts")
@@ -99,61 +117,63 @@ def score_documents(docs: DataFrame, training: DataFrame, max_bytes: int = 64 <<
     order = np.argsort(words)
     listed = spark.sparkContext.broadcast((words[order], table["n"].to_numpy(np.int64)[order]))
 
-    def listed_pairs(tokens: np.ndarray) -> np.ndarray:
-        known = listed_position(listed.value[0], tokens) >= 0
-        return pair_keys(tokens)[known & np.concatenate(([True], known[:-1]))]
-
     path = scratch_path(spark, "filter-entries")
-    entries = count_keys(training, listed_pairs).unionByName(counts)
-    entries.select("key", count_levels("n").alias("level")).write.parquet(path)
-    entries = spark.read.parquet(path)
-    # the lowest level that still fits; one row per level
-    by_level = {r.level: r["count"] for r in entries.groupBy("level").count().collect()}
-    least, room = max(by_level, default=1) + 1, max_bytes * 8 // BITS_PER_KEY
-    while least > 1 and (room := room - (least - 1) * by_level.get(least - 1, 0)) >= 0:
-        least -= 1
-    kept = entries.filter(F.col("level") >= least)
-    size = sum(n * k for n, k in by_level.items() if n >= least) * BITS_PER_KEY // 8
-    table = spark.sparkContext.broadcast(build_filter(kept, min(max_bytes, size + 4096)))
-
+    pairs = count_keys(training, lambda tokens: pair_keys(
+        tokens, listed_position(listed.value[0], tokens) >= 0))
+    pairs.unionByName(counts.filter(~is_listed)).select(
+        "key", count_levels("n").alias("level")).write.parquet(path)
+    tables = filter_parts(spark.read.parquet(path))
+    kind, rarest = dict(docs.dtypes)["doc_id"], total / MAX_LISTED
+
+    def part_scores(part: int) -> DataFrame:
+        """Per row, what the tokens add whose keys are in this part; the first adds the exact counts."""
+        table, parts = tables[part], np.uint64(len(tables))
+
+        def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            words, number = listed.value
+            for batch in batches:
+                rows = [np.zeros((4, 0))]
+                for _, _, tokens, ranges in text_tokens(batch.column("text")):
+                    at = listed_position(words, tokens)
+                    known, seen = at >= 0, np.zeros(len(tokens))
+                    seen[known] = number[at[known]]
+                    pairs = pair_keys(tokens, known)
+                    here = (pairs & np.uint64(PART_BITS)) % parts == part
+                    rare = here & ~known
+                    guess = seen.copy()
+                    guess[rare] = COUNT_OF_LEVEL[levels(table.value, tokens[rare])]
+                    # a pair is no more frequent than its words; those not listed stay below a limit
+                    most = np.where(known, seen, rarest)
+                    most = np.minimum(np.concatenate(([most[-1]], most[:-1])), guess)[here]
+                    together = np.minimum(COUNT_OF_LEVEL[levels(table.value, pairs[here])], most)
+                    # every token, the end too, comes once before another in its text
+                    value = np.zeros(len(tokens))
+                    value[here] = (np.log10(together + smoothing * (guess[here] + 0.5) / divisor)
+                                   - np.log10(guess[here] + smoothing))
+                    values = np.stack([np.ones(len(tokens)), known,
+                                       np.where(known, np.log10(2 * seen + 1), 0.0), value])
+                    rows.append(np.add.reduceat(values, ranges[:-1], axis=1))
+                found = np.concatenate(rows, 1)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id"), *(pa.array(r.astype(np.int64)) for r in found[:2]),
+                     *(pa.array(r) for r in found[2:])], ["doc_id", "n_tokens", "listed", "gain", "part_score"])
+
+        return docs.select("doc_id", "text").mapInArrow(
+            score, f"doc_id {kind}, n_tokens long, listed long, gain double, part_score double")
+
+    scored, score = part_scores(0), F.col("part_score")
+    if len(tables) > 1:
+        others = reduce(DataFrame.unionByName, map(part_scores, range(1, len(tables))))
+        others = others.groupBy(F.col("doc_id").alias("_other")).agg(  # repeated rows have equal parts
+            (F.avg("part_score") * (len(tables) - 1)).alias("_rest"))
+        scored = scored.join(others, F.col("doc_id").eqNullSafe(F.col("_other")), "left")
+        score = score + F.col("_rest")
     base = _exact_scores(docs, counts.filter(~is_listed), listed)
-    kind = dict(docs.dtypes)["doc_id"]
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, number = listed.value
-        share = number.sum() / divisor
-        middle = np.array([0.0] + [np.sqrt(2.0 ** n * (2.0 ** (n + 1) - 1)) for n in range(64)])
-        for batch in batches:
-            rows = [np.zeros((4, 0))]
-            for _, _, tokens, ranges in text_tokens(batch.column("text")):
-                at = listed_position(words, tokens)
-                known, seen = at >= 0, np.zeros(len(tokens))
-                seen[known] = number[at[known]]
-                guess = seen.copy()
-                guess[~known] = middle[levels(table.value, tokens[~known])]
-                chance = (guess + 0.5) / divisor
-                before = np.concatenate(([END], tokens[:-1])).astype(np.uint64)
-                context = np.concatenate((listed_position(words, before[:1]), at[:-1]))
-                pair = known & (context >= 0)
-                together = middle[levels(table.value, pair_keys(tokens)[pair])]
-                chance[pair] = ((share * np.minimum(together, number[context[pair]])
-                                 + smoothing * chance[pair])
-                                / (share * number[context[pair]] + smoothing))
-                values = np.stack([np.ones(len(tokens)), known,
-                                   np.where(known, np.log10(2 * seen + 1), 0.0), np.log10(chance)])
-                rows.append(np.add.reduceat(values, ranges[:-1], axis=1))
-            found = np.concatenate(rows, 1)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(r.astype(np.int64)) for r in found[:2]),
-                 *(pa.array(r) for r in found[2:])], ["doc_id", "n_tokens", "listed", "gain", "score"])
-
-    scored = docs.select("doc_id", "text").mapInArrow(
-        score, f"doc_id {kind}, n_tokens long, listed long, gain double, score double")
     gain = F.col("gain") + F.coalesce("rare_gain", F.lit(0.0))
     return (scored.join(base, F.col("doc_id").eqNullSafe(F.col("_id")), "left").select(
         "doc_id", "n_tokens", (F.col("listed") + F.coalesce("rare", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (gain - F.col("n_tokens") * float(np.log10(2 * divisor))).alias("base_score"), "score"))
+        (gain - F.col("n_tokens") * float(np.log10(2 * divisor))).alias("base_score"), score.alias("score")))
 
 
 def _exact_scores(docs: DataFrame, rare_counts: DataFrame, listed) -> DataFrame:

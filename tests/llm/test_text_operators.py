@@ -104,6 +104,27 @@ def test_language_model_base_scores_and_held_out_gain(docs, texts, monkeypatch):
         assert found[i].score < 0
 
 
+def test_language_model_counts_all_pairs(docs, texts, monkeypatch):
+    monkeypatch.setattr(language_model, "MAX_LISTED", 200)  # so that most words are not listed
+    tokens = [[*words(t), None] for t in texts]
+    training = [t for i, t in enumerate(tokens) if i % 5 != 1]
+    single = Counter(w for t in training for w in t)
+    pairs = Counter(p for t in training for p in zip([None, *t], t))
+    total, middle = sum(single.values()), lambda n: language_model.COUNT_OF_LEVEL[n.bit_length()]
+    listed = lambda w: single[w] * 200 >= total
+    number = lambda w: single[w] if listed(w) else middle(single[w])
+
+    def chance(before, word):
+        most = min(number(word), single[before] if listed(before) else total / 200)
+        single_chance = (number(word) + 0.5) / (total + 0.5 * (len(single) + 1))
+        return (min(middle(pairs[before, word]), most) + 200 * single_chance) / (number(before) + 200)
+
+    expected = [sum(math.log10(chance(*p)) for p in zip([None, *t], t)) for t in tokens]
+    for r in language_model.score_documents(docs, docs.filter("doc_id % 5 <> 1")).collect():
+        # the filter takes a few unseen pairs for seen ones
+        assert r.score == pytest.approx(expected[r.doc_id], rel=0.02), r.doc_id
+
+
 def test_mix_meets_targets(docs):
     rows = mixing.mix_sources(docs).collect()
     total = sum(r["size"] for r in rows)
