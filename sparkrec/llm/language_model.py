@@ -2,7 +2,8 @@
 
 The corpus is counted by Spark. All word pairs, and all words but the most common, enter the
 filter with the logarithm of their count as level, and every task reads smoothed probabilities from it by repeated
-membership probes. The filter grows with the corpus. Next to it, the exact log
+membership probes. The filter grows with the corpus: it is cut by key into parts of bounded
+size, and each part scores the tokens whose keys it holds. Next to it, the exact log
 probability under single-word counts is computed: words common enough to be listed are
 scored in place, the others by a join.
 """
@@ -88,21 +89,23 @@ def count_levels(n: str) -> Column:
     return F.length(F.conv(F.col(n).cast("string"), 10, 2))
 
 
-def filter_parts(entries: DataFrame) -> list:
-    """Broadcast filters that hold all ``entries`` between them."""
+def filter_parts(entries: DataFrame, max_bytes: int) -> list:
+    """Broadcast filters of about ``max_bytes`` at most, which hold all ``entries`` between them."""
     size = (entries.agg(F.coalesce(F.sum("level"), F.lit(0))).first()[0] * BITS_PER_KEY >> 3) + 4096
-    parts = 1
+    parts = -(-size // max_bytes)
     part = F.col("key").bitwiseAND(PART_BITS) % parts
     return [entries.sparkSession.sparkContext.broadcast(
         build_filter(entries.filter(part == i), size // parts)) for i in range(parts)]
 
 
-def score_documents(docs: DataFrame, training: DataFrame, smoothing: float = 200.0) -> DataFrame:
+def score_documents(docs: DataFrame, training: DataFrame, max_bytes: int = 64 << 20,
+                    smoothing: float = 200.0) -> DataFrame:
     """Scores of ``docs`` (doc_id, text) under a model of the texts in ``training``.
 
     Adds n_tokens (words and one end), n_known (tokens seen in training), train_tokens,
     ``base_score`` (exact, single words) and ``score`` (word pairs, by the filter), both sums
-    of log10 probabilities. No count is left out. Null and empty texts are one end; rows with equal doc_id
+    of log10 probabilities. No count is left out; for each ``max_bytes`` of the filter, the
+    texts are read once. Null and empty texts are one end; rows with equal doc_id
     must hold equal texts.
     """
     spark = docs.sparkSession
@@ -122,7 +125,7 @@ def score_documents(docs: DataFrame, training: DataFrame, smoothing: float = 200
         tokens, listed_position(listed.value[0], tokens) >= 0))
     pairs.unionByName(counts.filter(~is_listed)).select(
         "key", count_levels("n").alias("level")).write.parquet(path)
-    tables = filter_parts(spark.read.parquet(path))
+    tables = filter_parts(spark.read.parquet(path), max_bytes)
     kind, rarest = dict(docs.dtypes)["doc_id"], total / MAX_LISTED
 
     def part_scores(part: int) -> DataFrame:

@@ -104,7 +104,7 @@ def test_language_model_base_scores_and_held_out_gain(docs, texts, monkeypatch):
         assert found[i].score < 0
 
 
-def test_language_model_counts_all_pairs(docs, texts, monkeypatch):
+def test_language_model_counts_all_pairs_in_any_number_of_parts(docs, texts, monkeypatch):
     monkeypatch.setattr(language_model, "MAX_LISTED", 200)  # so that most words are not listed
     tokens = [[*words(t), None] for t in texts]
     training = [t for i, t in enumerate(tokens) if i % 5 != 1]
@@ -120,9 +120,11 @@ def test_language_model_counts_all_pairs(docs, texts, monkeypatch):
         return (min(middle(pairs[before, word]), most) + 200 * single_chance) / (number(before) + 200)
 
     expected = [sum(math.log10(chance(*p)) for p in zip([None, *t], t)) for t in tokens]
-    for r in language_model.score_documents(docs, docs.filter("doc_id % 5 <> 1")).collect():
-        # the filter takes a few unseen pairs for seen ones
-        assert r.score == pytest.approx(expected[r.doc_id], rel=0.02), r.doc_id
+    for size in (64 << 20, 4096):
+        rows = language_model.score_documents(docs, docs.filter("doc_id % 5 <> 1"), size).collect()
+        assert len(rows) == len(texts)
+        for r in rows:  # the filter takes a few unseen pairs for seen ones
+            assert r.score == pytest.approx(expected[r.doc_id], rel=0.02), r.doc_id
 
 
 def test_mix_meets_targets(docs):
