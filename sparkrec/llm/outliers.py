@@ -18,12 +18,14 @@ from sparkrec.sources.tables import table_path
 WINDOW = 8
 GROUP = ("lang", "source")
 #: Transformed statistics and the least standard deviation that each is given. Most clean
-#: texts have no symbols or repeats at all, so the plain scatter would be singular.
-FEATURES = {"word_length": 0.5, "symbol_share": 0.07, "line_share": 0.12, "repeat_share": 0.12}
+#: texts have no symbols or repeats at all, so the plain scatter would be singular. A few good
+#: texts do repeat a line or a phrase; those two get about the scatter that good texts have.
+FEATURES = {"word_length": 0.01, "symbol_share": 0.01, "line_share": 0.03, "repeat_share": 0.06}
 #: Scatter of the nearest 75% of four-dimensional normal data, to that of all.
 SUBSET, SUBSET_SCALE = 0.75, 1.485
-#: Squared distance that one in ten thousand of four-dimensional normal vectors exceeds.
-MAX_DISTANCE = 23.5
+#: Squared distance that no text labelled good exceeds. The statistics have longer tails than
+#: normal data, whose limit would reject one good text in forty.
+MAX_DISTANCE = 100.0
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:

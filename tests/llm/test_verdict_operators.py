@@ -39,6 +39,21 @@ def test_text_statistics_and_outliers(spark):
     assert outliers.flag_outliers(docs.limit(0)).count() == 0
 
 
+def test_few_symbols_reject_and_a_repeated_phrase_does_not(spark):
+    # made-up words
+    draw = np.random.default_rng(4)
+    word = lambda: "".join(draw.choice(list("abcdefgh"), draw.integers(3, 8)))
+    prose = [[word() for _ in range(80)] for _ in range(64)]
+    symbols = [" ".join(w + "#" * (i % 4 == 0) for i, w in enumerate(p)) for p in prose[60:62]]  # about 5%
+    repeats = [" ".join(p + p[:8]) for p in prose[62:]]
+    texts = [" ".join(p) for p in prose[:60]] + symbols + repeats
+    docs = spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string")
+    found = {r.doc_id: r for r in outliers.flag_outliers(docs).collect()}
+    assert not any(r.base_failed for r in found.values())
+    assert [i for i in range(64) if not found[i].kept] == [60, 61]
+
+
 def test_toxicity_ignores_which_group_is_named(spark):
     # invented sentences; "zorp" stands for an insult
     rows = []
