@@ -98,7 +98,7 @@ def scatter_estimates(points: DataFrame, steps: int = 4) -> DataFrame:
     names = list(FEATURES)
     pairs = [(a, b) for i, a in enumerate(names) for b in names[i:]]
     least = {(a, a): floor ** 2 for a, floor in FEATURES.items()}
-    groups = points.groupBy(*GROUP).agg(*[F.median(a).alias(f"m_{a}") for a in names]).withColumns(
+    groups = points.groupBy(*GROUP).agg(*[F.percentile_approx(a, 0.5, 1000).alias(f"m_{a}") for a in names]).withColumns(
         {f"w_{i}_{j}": F.lit(1.0 / FEATURES[a] if i == j else 0.0)
          for i, a in enumerate(names) for j in range(i + 1)})
     for _ in range(steps):
