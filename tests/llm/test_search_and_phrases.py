@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from sparkrec.llm import bpe, collocations, ranked_search
-from sparkrec.llm.doublearray import ROOT, DoubleArray, advance
+from sparkrec.llm.doublearray import ROOT, DoubleArray, advance, path_symbols
 
 SCHEMA = "doc_id long, text string, lang string, ids string, n long, score string"
 TERM = re.compile("[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
@@ -155,6 +155,7 @@ def test_trie_finds_its_paths_and_no_others():
     paths = np.unique(paths, axis=0)
     trie = DoubleArray(paths)
     assert len(set(trie.ends.tolist())) == len(paths)
+    assert (path_symbols(trie.base, trie.check, trie.ends, 3) == paths).all()
     for length in (2, 3):
         tried = draw.integers(0, 90, (5000, length))
         tried = np.concatenate((tried, paths[(paths >= 0).sum(1) == length][:, :length]))
