@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkrec.llm.components import join_components, saved
+from sparkrec.llm.levelfilter import BITS_PER_KEY, build_filter, levels
 from sparkrec.llm.textarrays import mix, text_chunks, word_hashes, word_shingles
 from sparkrec.sources.tables import table_path
 
@@ -29,6 +30,8 @@ REGISTERS = BANDS * ROWS
 MANTISSA_BITS = 10
 #: Each round compares with so many times the hubs of the one before.
 MORE_HUBS = 64
+#: A filter of ids that is too small only lets more texts through.
+MAX_FILTER_BYTES = 64 << 20
 _FILLERS = mix(np.arange(7, 7 + REGISTERS, dtype=np.uint64)) | np.uint64(1)
 _BAND_SEED = mix(np.arange(1000, 1000 + BANDS, dtype=np.uint64))
 
@@ -126,6 +129,27 @@ def _both_sides(pairs: DataFrame, values: DataFrame, columns: list[str]) -> Data
     return pairs
 
 
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``id`` and ``text`` of the documents with the given distinct ids, once each.
+
+    A broadcast filter of the ids drops nearly all other texts where they are, so that only
+    those needed are moved for the exact join.
+    """
+    ids = saved(ids, "ids")
+    keys = ids.select(F.xxhash64("id").alias("key"), F.lit(1).alias("level"))
+    table = build_filter(keys, min(MAX_FILTER_BYTES, ids.count() * BITS_PER_KEY // 8 + 4096))
+    shared = docs.sparkSession.sparkContext.broadcast(table)
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = levels(shared.value, batch.column("key").to_numpy().view(np.uint64), 1) > 0
+            yield batch.select(["id", "text"]).filter(pa.array(held))
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").filter("id is not null")
+    near = texts.withColumn("key", F.xxhash64("id")).mapInArrow(keep, "id long, text string")
+    return near.join(ids, "id", "left_semi").dropDuplicates(["id"])
+
+
 def confirmed_links(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, size: int,
                     percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are at least ``percent`` similar."""
@@ -162,8 +186,7 @@ def confirmed_links(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, size
     probable = saved(_both_sides(pairs, sketches, ["registers", "n_shingles"]).mapInArrow(likely, ids),
                      "likely-pairs")
     involved = probable.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(involved, "id", "left_semi")
-    full = saved(texts.dropDuplicates(["id"]).mapInArrow(sets, "id long, shingles binary"), "shingle-sets")
+    full = saved(texts_of(docs, involved).mapInArrow(sets, "id long, shingles binary"), "shingle-sets")
     return _both_sides(probable, full, ["shingles"]).mapInArrow(linked, ids)
 
 
@@ -205,8 +228,7 @@ def rare_shingles(docs: DataFrame, ids: DataFrame, size: int, percent: int) -> D
                      pa.array(np.full(len(found), len(found))), pa.array(found.view(np.int64))],
                     ["id", "n", "bucket"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(ids, "id", "left_semi")
-    sets = saved(texts.dropDuplicates(["id"]).mapInArrow(explode, "id long, n long, bucket long"), "shingles")
+    sets = saved(texts_of(docs, ids).mapInArrow(explode, "id long, n long, bucket long"), "shingles")
     common = sets.groupBy("bucket").agg(F.count("*").alias("texts")).filter("texts > 1")
     order = Window.partitionBy("id").orderBy("texts", "bucket")
     ranked = sets.join(common, "bucket").withColumns({

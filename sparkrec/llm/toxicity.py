@@ -50,17 +50,29 @@ def with_swapped_terms(labelled: DataFrame, terms: tuple[tuple[str, ...], ...])
     return labelled.mapInArrow(swap, schema)
 
 
-def fit_toxicity(labelled: DataFrame, max_rows: int = 10_000,
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
+    """``text`` and ``toxic`` of at most ``max_rows`` labelled documents, picked by a hash of their id.
+
+    The ids are picked from the labels alone, so that no text moves but those picked.
+    """
+    known = labels.filter("toxic is not null").groupBy(F.col("doc_id").alias("_id")).agg(
+        F.max(F.col("toxic").cast("int")).alias("toxic"))
+    # a hash limit keeps about twice as many, so that few rows meet in the task that picks
+    place = F.pmod(F.xxhash64("_id"), F.lit(1 << 30))
+    limit = min(1.0, 2 * max_rows / max(known.count(), 1)) * (1 << 30)
+    picked = known.filter(place < int(limit)).orderBy(place, "_id").limit(max_rows)
+    return docs.join(F.broadcast(picked), F.col("doc_id") == F.col("_id")).select("text", "toxic")
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000,
                  terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS) -> tuple[np.ndarray, float]:
-    """Fit on rows with doc_id, text and toxic (0 or 1; null rows are left out).
+    """Fit on documents (doc_id, text) and their labels (doc_id, toxic: 0 or 1; null is left out).
 
-    At most ``max_rows`` rows, picked by a hash of their id, are brought to the driver as
-    feature numbers. Without labelled rows every text scores one half.
+    At most ``max_rows`` documents are brought to the driver as feature numbers. Labels that
+    repeat an id count once, as toxic if any says so. Texts of any length count as a whole.
+    Without labelled documents, and with empty tables, every text scores one half.
     """
-    rows = labelled.filter("toxic is not null").select("doc_id", "text", F.col("toxic").cast("int"))
-    picked = (rows.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-              .withColumnRenamed("doc_id", "_id").distinct())
-    sample = rows.join(picked, F.col("doc_id") == F.col("_id"), "left_semi").select("text", "toxic")
+    sample = labelled_sample(docs, labels, max_rows)
     found = collect_features(with_swapped_terms(sample, terms), ["text", "swapped"], ["toxic"])
     changed = [r for r in found if r.swapped]
     return fit([r.text for r in found], np.array([float(r.toxic > 0) for r in found]),
@@ -72,17 +84,11 @@ def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float], keep: list[
     return score_texts(docs, model, keep)
 
 
-def labelled_documents(docs: DataFrame, spark: SparkSession, root: str) -> DataFrame:
-    """The documents' labels, without the fifth of ids that is held out for testing."""
-    labels = spark.read.parquet(table_path(root, "labels")).select("doc_id", "toxic")
-    return (labels.filter(bucket_of_five("doc_id") != 0)
-            .join(docs.select("doc_id", "text"), "doc_id"))
-
-
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score of every document, by a model that never saw the held-out fifth."""
     docs = spark.read.parquet(table_path(root, "documents")).select("doc_id", "text")
-    model = fit_toxicity(labelled_documents(docs, spark, root))
+    labels = spark.read.parquet(table_path(root, "labels")).select("doc_id", "toxic")
+    model = fit_toxicity(docs, labels.filter(bucket_of_five("doc_id") != 0))
     return score_toxicity(docs, model, ["doc_id"]).select(
         "doc_id", F.coalesce(bucket_of_five("doc_id") == 0, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))

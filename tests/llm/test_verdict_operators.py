@@ -58,19 +58,19 @@ def test_toxicity_ignores_which_group_is_named(spark):
     # invented sentences; "zorp" stands for an insult
     rows = []
     for i in range(1200):
-        group, bad = ("women", "men")[i % 3 == 0], i % 4 == 0
-        group = "women" if bad and i % 8 else group
+        bad = i % 4 == 0
+        group = "women" if bad or i % 3 == 0 else "men"
         rows.append((i, f"the {group} went home {'you zorp' if bad else 'in peace'} {i % 7}", int(bad)))
     labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     tests = spark.createDataFrame([(0, "women went home"), (1, "men went home"), (2, "a zorp"), (3, None), (4, "")],
                                   "doc_id long, text string")
     gap = {}
     for terms in (toxicity.IDENTITY_TERMS, (("neverseen", "either"),)):
-        model = toxicity.fit_toxicity(labelled, terms=terms)
+        model = toxicity.fit_toxicity(labelled.drop("toxic"), labelled.drop("text"), terms=terms)
         s = {r.doc_id: r.score for r in toxicity.score_toxicity(tests, model, ["doc_id"]).collect()}
         assert s[2] > 0.5 > s[0] and s[3] == s[4] and 0 <= s[3] <= 1
         gap[len(terms)] = abs(s[0] - s[1])
-    assert gap[len(toxicity.IDENTITY_TERMS)] <= gap[1]
+    assert gap[len(toxicity.IDENTITY_TERMS)] < gap[1] / 2
     assert toxicity.score_toxicity(tests.limit(0), model, ["doc_id"]).count() == 0
 
 
