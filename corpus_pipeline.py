@@ -24,7 +24,7 @@ from sparkrec.sources.tables import table_path
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the model of all labelled ones finds less than even odds toxic."""
     labels = spark.read.parquet(table_path(sf_dir, "labels")).select("doc_id", "toxic")
-    model = fit_toxicity(labels.join(docs.select("doc_id", "text"), "doc_id"))
+    model = fit_toxicity(docs, labels)
     return score_toxicity(docs, model, docs.columns).filter("score < 0.5").drop("score")
 
 
