@@ -26,7 +26,10 @@ from sparkrec.sources.tables import table_path
 LENGTH, SEED = 100, 24
 #: Contexts of one anchor that are sorted together, and contexts handled by one array step.
 GROUP_CONTEXTS, STEP_CONTEXTS = 4000, 20_000
-REMEMBERED_CONTEXTS = 1_000_000
+#: Places for hashes of contexts that a task has given; a later one takes an earlier one's place.
+REMEMBERED_CONTEXTS = 1 << 17
+#: Anchors take many times the memory of their text, so little text is handled at a time.
+SLICE_BYTES = 1 << 18
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -62,7 +65,7 @@ def anchor_keys(docs: DataFrame) -> DataFrame:
     """``key`` and ``context`` hash of every anchor."""
     def keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, offsets in text_chunks(batch.column("text")):
+            for _, _, data, offsets in text_chunks(batch.column("text"), SLICE_BYTES):
                 *_, key, context = anchors(data, offsets)
                 yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(context.view(np.int64))],
                                                  ["key", "context"])
@@ -78,10 +81,10 @@ def repeated_anchors(docs: DataFrame, table: np.ndarray) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        given: set[int] = set()
+        given = np.zeros(REMEMBERED_CONTEXTS, np.uint64)
         for batch in batches:
             ids = batch.column("doc_id")
-            for i, _, data, offsets in text_chunks(batch.column("text")):
+            for i, _, data, offsets in text_chunks(batch.column("text"), SLICE_BYTES):
                 start, count, anchor, key, context = anchors(data, offsets)
                 level = levels(shared.value, key, 2)
                 hit = np.flatnonzero(level)
@@ -89,12 +92,12 @@ def repeated_anchors(docs: DataFrame, table: np.ndarray) -> DataFrame:
                 text = np.searchsorted(offsets, start, "right") - 1
                 raw, content = data.tobytes(), [None] * len(hit)
                 contested = np.flatnonzero(level[hit] > 1)
-                for n, c in zip(contested.tolist(), context[hit[contested]].tolist(), strict=True):
-                    if c not in given:
-                        given.add(c)
-                        content[n] = raw[start[n]:start[n] + count[n] + LENGTH - 1]
-                if len(given) > REMEMBERED_CONTEXTS:
-                    given.clear()
+                found, first = np.unique(context[hit[contested]], return_index=True)
+                slot = (found % np.uint64(len(given))).astype(np.int64)
+                new = given[slot] != found
+                given[slot[new]] = found[new]
+                for n in contested[first[new]].tolist():
+                    content[n] = raw[start[n]:start[n] + count[n] + LENGTH - 1]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(key[hit].view(np.int64)), pa.array(context[hit].view(np.int64)),
                      ids.take(pa.array(i + text)), pa.array(start - offsets[text]), pa.array(count),

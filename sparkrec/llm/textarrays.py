@@ -82,14 +82,17 @@ def binary_column(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8), offsets
 
 
-def text_chunks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Rows ``i:j`` at a time: (i, j, their bytes, offsets of the texts in these bytes)."""
+def text_chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Rows ``i:j`` at a time: (i, j, their bytes, offsets of the texts in these bytes).
+
+    A slice holds ``size`` bytes, or one text that is longer.
+    """
     if not len(column):
         return
     data, offsets = binary_column(column)
     i, n = 0, len(column)
     while i < n:
-        j = int(np.searchsorted(offsets, offsets[i] + CHUNK_BYTES, "right")) - 1
+        j = int(np.searchsorted(offsets, offsets[i] + size, "right")) - 1
         j = min(n, max(i + 1, j))
         yield i, j, data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i]
         i = j
