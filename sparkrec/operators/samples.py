@@ -19,16 +19,16 @@ the fact table is shuffled once by user (and by time block for heavy users, see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkrec import schemas
-from sparkrec.schemas import GENRES
 from sparkrec.functions.core import (
     clean_title, mean_from_sums, pipe_tokens, release_year,
     round2, sample_std_from_sums,
 )
 from sparkrec.operators.history import BLOCK, HALO, blocked_window_input
+from sparkrec.operators.sliding import WANTED, slide_over_history
 
 LIKE_THRESHOLD = 3.5
 HISTORY_ROWS = 100
@@ -125,119 +125,37 @@ def attach_items(rows: DataFrame, dims: DataFrame) -> DataFrame:
     })
 
 
-# Orders genre tokens by row position and then by place in the row's genre string.
-_KEY_STRIDE = 1 << 24
-POSITION = "_pos"
-
-
-def top_genres_in_frame(df: DataFrame, n: int, k: int, vocab=GENRES) -> DataFrame:
-    """Add ``_top_genres``: the ``k`` most frequent genre tokens of liked rows in the frame.
-
-    The frame is the previous ``n`` rows of the same (user, block), as in
-    :func:`user_history`; ties go to the token seen first (oldest row, then
-    position in the genre string). Needs ``label``, ``_genres`` and the row's ``_pos``.
-
-    Counting is incremental instead of re-reading the frame for every row: for
-    each vocabulary genre a running count gives the frame count as
-    ``cum(p-1) - cum(p-n-1)``, and a reverse running minimum gives the first
-    occurrence at or after the frame start. Tokens outside the vocabulary are
-    rare; they are collected over the frame and counted directly.
-    """
-    part = Window.partitionBy("user_id", BLOCK)
-    asc, desc = part.orderBy(POSITION), part.orderBy(F.desc(POSITION))
-    running = asc.rowsBetween(Window.unboundedPreceding, 0)
-    frame = asc.rowsBetween(-n, -1)
-    toks = F.when(F.col("label") == 1, F.coalesce(F.col("_genres"), F.array().cast("array<string>"))) \
-        .otherwise(F.array().cast("array<string>"))
-    vocab_arr = F.array(*[F.lit(g) for g in vocab])
-
-    stage_a = df.withColumn("_tk", toks)
-    pos_key = F.col(POSITION) * _KEY_STRIDE
-    def occurrences(g: str) -> F.Column:
-        return F.size(F.filter("_tk", lambda x: x == F.lit(g)))
-
-    counts = {f"_c{i}": occurrences(g) for i, g in enumerate(vocab)}
-    stage_a = stage_a.withColumns(counts)
-    stage_a = stage_a.withColumns({f"_cum{i}": F.sum(f"_c{i}").over(running) for i in range(len(vocab))})
-    stage_a = stage_a.withColumn("_other", F.filter(
-        F.transform("_tk", lambda x, j: F.struct((pos_key + j).alias("key"), x.alias("tok"))),
-        lambda s: ~F.array_contains(vocab_arr, s["tok"])))
-
-    first_key = {
-        f"_nx{i}": F.min(F.when(F.col(f"_c{i}") > 0,
-                                pos_key + F.array_position("_tk", F.lit(g)) - 1)).over(
-            desc.rowsBetween(Window.unboundedPreceding, 0))
-        for i, g in enumerate(vocab)
-    }
-    stage_b = stage_a.withColumns(first_key)
-
-    zero = F.lit(0).cast("long")
-    stage_c = stage_b.withColumns({
-        **{f"_fc{i}": F.coalesce(F.lag(f"_cum{i}", 1).over(asc), zero)
-           - F.coalesce(F.lag(f"_cum{i}", n + 1).over(asc), zero) for i in range(len(vocab))},
-        **{f"_ff{i}": F.coalesce(F.lag(f"_nx{i}", n).over(asc), F.first(f"_nx{i}").over(running))
-           for i in range(len(vocab))},
-        "_oth": F.flatten(F.collect_list("_other").over(frame)),
-    })
-    vocab_runs = F.filter(F.array(*[
-        F.struct((-F.col(f"_fc{i}")).alias("c"), F.col(f"_ff{i}").alias("key"), F.lit(g).alias("g"))
-        for i, g in enumerate(vocab)]), lambda r: r["c"] < 0)
-    other_runs = F.transform(
-        F.array_distinct(F.transform("_oth", lambda s: s["tok"])),
-        lambda g: F.struct(
-            (-F.size(F.filter("_oth", lambda s: s["tok"] == g))).cast("long").alias("c"),
-            F.array_min(F.transform(F.filter("_oth", lambda s: s["tok"] == g),
-                                    lambda s: s["key"])).alias("key"),
-            g.alias("g")))
-    ranked = F.slice(F.transform(F.array_sort(F.concat(vocab_runs, other_runs)), lambda r: r["g"]), 1, k)
-    helper_cols = (["_tk", POSITION, "_other", "_oth"]
-                   + [f"_{p}{i}" for p in ("c", "cum", "nx", "fc", "ff") for i in range(len(vocab))])
-    return stage_c.withColumn("_top_genres", ranked).drop(*helper_cols)
-
-
 def user_history(df: DataFrame, n: int = HISTORY_ROWS,
                  block_rows: int | None = DEFAULT_BLOCK_ROWS,
-                 keys: DataFrame | None = None) -> DataFrame:
+                 keys: DataFrame | None = None, order: list[str] | None = None,
+                 only: str | None = None) -> DataFrame:
     """Add the trailing-history columns over each user's previous ``n`` rows.
 
-    Rows are ordered by ts, item_id, rating (nulls first); the current row is
-    excluded. Rows are numbered once and every later window follows that number:
-    a sort that spills may return equal ratings in another order the next time. Needs ``user_id, ts, item_id, rating, label, release_year`` and
-    ``_genres`` (the item's genre tokens).
+    Rows are ordered by ts, item_id, rating (nulls first) or by ``order``; the current row is
+    excluded. Needs ``user_id, ts, item_id, rating, label, release_year`` and ``_genres`` (the
+    item's genre tokens), which is dropped. With ``only``, a boolean column, just the rows where
+    it is true are returned; the others only serve as history.
+
+    Rows are shuffled and sorted once by user and time. Each task then slides over its rows with
+    running counts (see :mod:`sparkrec.operators.sliding`), so a row costs the same however long
+    the history is.
     """
-    prepared = blocked_window_input(df, "user_id", SAMPLE_ORDER, n, block_rows, keys=keys)
-    part = Window.partitionBy("user_id", BLOCK)
-    by_time = part.orderBy(*[F.col(c).asc_nulls_first() for c in SAMPLE_ORDER])
-    prepared = prepared.withColumn(POSITION, F.row_number().over(by_time).cast("long"))
-    w = part.orderBy(POSITION).rowsBetween(-n, -1)
-    is_liked = F.col("label") == 1
-    year = F.col("release_year").cast("double")
-    rating = F.col("rating")
-    windowed = prepared.select(
-        *[c for c in prepared.columns],
-        F.count(F.lit(1)).over(w).alias("user_rating_count"),
-        F.collect_list(F.when(is_liked, F.col("item_id"))).over(w).alias("_liked"),
-        F.count(year).over(w).alias("_yn"),
-        F.sum(year).over(w).alias("_ys1"),
-        F.sum(year * year).over(w).alias("_ys2"),
-        F.count(rating).over(w).alias("_rn"),
-        F.sum(rating).over(w).alias("_rs1"),
-        F.sum(rating * rating).over(w).alias("_rs2"),
-    )
-    windowed = top_genres_in_frame(windowed, n, USER_GENRE_SLOTS).where(~F.col(HALO))
-    recent = F.reverse("_liked")
-    top_genres = F.col("_top_genres")
-    yn = F.col("_yn").cast("double")
-    rn = F.col("_rn").cast("double")
-    return windowed.select(
-        *[c for c in df.columns],
-        *[F.get(recent, i).alias(f"recent_item_{i + 1}") for i in range(RECENT_SLOTS)],
+    order = order or SAMPLE_ORDER
+    wanted = ~F.col(HALO) & (F.col(only) if only else F.lit(True))
+    prepared = blocked_window_input(df, "user_id", order, n, block_rows, keys=keys).withColumn(WANTED, wanted)
+    placed = prepared.repartition("user_id", BLOCK).sortWithinPartitions(
+        "user_id", BLOCK, *[F.col(c).asc_nulls_first() for c in order])
+    kept = [c for c in df.columns if c != "_genres"]
+    yn, rn = (F.col(c).cast("double") for c in ("_yn", "_rn"))
+    return slide_over_history(placed, kept, n, RECENT_SLOTS, USER_GENRE_SLOTS).select(
+        *kept,
+        *[f"recent_item_{i + 1}" for i in range(RECENT_SLOTS)],
         "user_rating_count",
         mean_from_sums(F.col("_ys1"), yn).cast("int").alias("user_year_mean"),
         round2(sample_std_from_sums(F.col("_ys1"), F.col("_ys2"), yn)).alias("user_year_std"),
         round2(mean_from_sums(F.col("_rs1"), rn)).alias("user_rating_mean"),
         round2(sample_std_from_sums(F.col("_rs1"), F.col("_rs2"), rn)).alias("user_rating_std"),
-        *[F.get(top_genres, i).alias(f"user_genre_{i + 1}") for i in range(USER_GENRE_SLOTS)],
+        *[f"user_genre_{i + 1}" for i in range(USER_GENRE_SLOTS)],
     )
 
 
