@@ -176,3 +176,25 @@ def build_samples(ratings: DataFrame, movies: DataFrame, stats: DataFrame | None
     return samples.where(F.col("user_rating_count") >= min_history).select(
         *[F.col(c).cast(t) for c, t in schemas.SAMPLE_FIELDS]
     )
+
+
+def samples_of_new_ratings(ratings: DataFrame, new: DataFrame, movies: DataFrame, n: int = HISTORY_ROWS,
+                           min_history: int = MIN_HISTORY,
+                           block_rows: int | None = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Training samples of ``new`` ratings alone, over the history of ``ratings`` and themselves.
+
+    ``new`` also has ``file_name`` and ``line_no``, which name a row and are returned. Only the
+    earlier ratings of users with new ones take part, and features are computed for new rows only,
+    so a refresh costs what is new and not what is known. Of equal ratings, known ones come first.
+    """
+    latest = new.groupBy("user_id").agg(F.max("ts").alias("_latest"))
+    known = (sample_rows(ratings).join(latest, "user_id").where(F.col("ts") <= F.col("_latest"))
+             .select("user_id", "item_id", "rating", "ts", F.lit(None).cast("string").alias("file_name"),
+                     F.lit(None).cast("long").alias("line_no"), F.lit(False).alias("_new")))
+    added = new.select("user_id", "item_id", "rating", "ts", "file_name", "line_no", F.lit(True).alias("_new"))
+    stats = item_stats(ratings.select("item_id", "rating").unionByName(new.select("item_id", "rating")))
+    rows = add_label(known.unionByName(added))
+    history = user_history(attach_items(rows, item_dimension(movies, stats)), n, block_rows, keys=rows,
+                           order=[*SAMPLE_ORDER, "_new", "file_name", "line_no"], only="_new")
+    return history.where(F.col("user_rating_count") >= min_history).select(
+        "file_name", "line_no", *[F.col(c).cast(t) for c, t in schemas.SAMPLE_FIELDS])

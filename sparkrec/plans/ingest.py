@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkrec.operators import samples as S
 from sparkrec.session import scratch_path
 from sparkrec.sources import digits as D
 from sparkrec.sources import tables
@@ -15,18 +16,28 @@ def rating_upload_ingest(spark: SparkSession, root: str, out: str | None = None,
                          quarantine_out: str | None = None) -> DataFrame:
     """Validate uploaded rating lines; valid ones become typed ratings.
 
-    With ``out`` the valid rows are written as Parquet, replacing the earlier
-    output in one overwrite, so a rerun after a stop neither loses nor doubles
-    a line; ``quarantine_out`` receives the invalid lines with their reasons.
+    The valid rows are written to ``out`` as Parquet and the invalid lines with their reasons
+    to ``quarantine_out``, each replacing the earlier output in one overwrite, so a rerun after
+    a stop neither loses nor doubles a line. Without paths, fresh scratch folders are used.
     """
+    out, quarantine_out = out or scratch_path(spark, "uploads"), quarantine_out or scratch_path(spark, "quarantine")
     classified = U.classify_lines(tables.read_table(spark, root, "rating_uploads"))
-    valid = U.valid_ratings(classified)
-    if out is not None:
-        valid.write.mode("overwrite").parquet(out)
-        valid = spark.read.parquet(out)
-    if quarantine_out is not None:
-        U.quarantine(classified).write.mode("overwrite").parquet(quarantine_out)
-    return valid
+    U.valid_ratings(classified).write.mode("overwrite").parquet(out)
+    U.quarantine(classified).write.mode("overwrite").parquet(quarantine_out)
+    return spark.read.parquet(out)
+
+
+def upload_training_samples(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Training samples of just the newly uploaded ratings, written as a table.
+
+    The write is one overwrite of deterministic rows, so a rerun after a stop neither loses nor
+    doubles a sample.
+    """
+    out = out or scratch_path(spark, "upload-samples")
+    new = U.valid_ratings(U.classify_lines(tables.read_table(spark, root, "rating_uploads")))
+    S.samples_of_new_ratings(tables.ratings(spark, root), new, tables.movies(spark, root)).write.mode(
+        "overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def rating_upload_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -43,10 +54,9 @@ def digit_matrix_read(spark: SparkSession, root: str) -> DataFrame:
 
 
 def digits_csv_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Each digit row as a headerless CSV line (label first; none for test)."""
+    """Each digit row as a headerless CSV line (label first; none for test), one folder a split."""
     lines = D.csv_lines(tables.read_table(spark, root, "digits"))
-    if out is not None:
-        D.write_csv_splits(lines, out)
+    D.write_csv_splits(lines, out or scratch_path(spark, "digit-lines"))
     return lines
 
 

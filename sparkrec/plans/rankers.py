@@ -238,28 +238,29 @@ def neural_cf_ranker(spark: SparkSession, root: str, model_root: str | None = No
     return scored
 
 
-def two_tower_ranker(spark: SparkSession, root: str, model_root: str | None = None,
-                     seed: int = 7) -> DataFrame:
-    """sigmoid(a * (user tower . item tower) + b) with towers of width 10 learned from train.
+#: Ratings that a user's or item's bias needs to count half.
+BIAS_ROWS = 10
+
 
-    Each tower holds 8 ALS factors of the training likes plus two bias slots:
-    the user tower is ``[factors, user bias, 1]`` and the item tower
-    ``[factors, 1, item bias]``, where a bias is the mean training label of the
-    user or item minus the overall mean. Their dot product is factor affinity
-    plus both biases; ``a`` and ``b`` are fitted on other training rows. Ids
-    unseen in training get zero vectors.
+def tower_factors(seen: DataFrame, seed: int = 7) -> tuple[DataFrame, DataFrame]:
+    """User and item towers of width 10 learned from labelled rows.
+
+    Each tower holds 8 ALS factors plus two bias slots: the user tower is ``[factors, user bias,
+    1]`` and the item tower ``[factors, 1, item bias]``. A bias is how far the mean label lies
+    from the overall mean, drawn towards 0 where ratings are few.
     """
-    train, test = _split(spark, root)
-    rank = ML.RANK - 2
-    seen = _quarters(train, FACTOR_ROWS)
-    _, users, items = ML.als_factors(seen, rank=rank, seed=seed)
+    _, users, items = ML.als_factors(seen, rank=ML.RANK - 2, seed=seed)
     overall = seen.select(F.avg("label")).scalar()
-    ub = seen.groupBy("user_id").agg((F.avg("label") - overall).alias("_ub"))
-    ib = seen.groupBy("item_id").agg((F.avg("label") - overall).alias("_ib"))
-    users = users.join(ub, "user_id").select(
-        "user_id", F.concat("uf", F.array("_ub", F.lit(1.0))).alias("uf"))
-    items = items.join(ib, "item_id").select(
-        "item_id", F.concat("if_", F.array(F.lit(1.0), "_ib")).alias("if_"))
+    surplus = F.sum(F.col("label") - overall) / (F.count("label") + BIAS_ROWS)
+    ub = seen.groupBy("user_id").agg(surplus.alias("_ub"))
+    ib = seen.groupBy("item_id").agg(surplus.alias("_ib"))
+    return (users.join(ub, "user_id").select("user_id", F.concat("uf", F.array("_ub", F.lit(1.0))).alias("uf")),
+            items.join(ib, "item_id").select("item_id", F.concat("if_", F.array(F.lit(1.0), "_ib")).alias("if_")))
+
+
+def fit_two_tower(train: DataFrame, test: DataFrame, seed: int = 7):
+    """The fitted model, scored ``test`` rows and the towers (see :func:`two_tower_ranker`)."""
+    users, items = tower_factors(_quarters(train, FACTOR_ROWS), seed)
 
     def towers(df: DataFrame) -> DataFrame:
         return ML.with_factors(df, users, items).withColumn(
@@ -267,7 +268,18 @@ def two_tower_ranker(spark: SparkSession, root: str, model_root: str | None = No
 
     lr = LogisticRegression(maxIter=50, labelCol="label", featuresCol="features")
     model, scored = ML.fit_vector_classifier(towers(_quarters(train, NETWORK_ROWS)), towers(test), lr, [])
-    _save(spark, model, model_root, "two_tower", scored, (users, items))
+    return model, scored, (users, items)
+
+
+def two_tower_ranker(spark: SparkSession, root: str, model_root: str | None = None,
+                     seed: int = 7) -> DataFrame:
+    """sigmoid(a * (user tower . item tower) + b) with towers of width 10 learned from train.
+
+    The towers' product is factor affinity plus both biases; ``a`` and ``b`` are fitted on other
+    training rows than the towers. Ids unseen in training get zero vectors.
+    """
+    model, scored, factors = fit_two_tower(*_split(spark, root), seed)
+    _save(spark, model, model_root, "two_tower", scored, factors)
     return scored
 
 

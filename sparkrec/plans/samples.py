@@ -7,6 +7,8 @@ result is written or collected.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,9 +17,11 @@ from sparkrec.functions.core import pipe_tokens
 from sparkrec.operators import samples as S
 from sparkrec.operators import splits
 from sparkrec.sources import tables
-from sparkrec.sources.sample_files import read_sample_folders, write_sample_folders
+from sparkrec.sources.sample_files import count_skipped, read_sample_folders, write_sample_folders
 from sparkrec.session import scratch_path
 
+log = logging.getLogger("sparkrec.samples")
+
 
 def training_samples(spark: SparkSession, root: str,
                      block_rows: int | None = S.DEFAULT_BLOCK_ROWS) -> DataFrame:
@@ -26,12 +30,15 @@ def training_samples(spark: SparkSession, root: str,
                            block_rows=block_rows)
 
 
-def write_training_samples(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Build the samples and write them as a Parquet table at ``out``, replacing earlier output.
+def write_training_samples(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Build the samples and write them as a Parquet table, replacing earlier output.
+
+    Without ``out``, a fresh scratch folder is used.
 
     The write is a single overwrite of the whole table; rerunning after a stop
     recomputes the same rows, because every step is deterministic.
     """
+    out = out or scratch_path(spark, "samples")
     training_samples(spark, root).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -165,37 +172,47 @@ def batch_assignment(spark: SparkSession, root: str, size: int = 128, shards: in
                                  seed=seed, drop_last=drop_last)
 
 
+def _exported(spark: SparkSession, sampled: DataFrame, out: str | None) -> DataFrame:
+    """Keep the drawn rows as a table, so that they are built once, and write the CSV folders from it."""
+    path = scratch_path(spark, "drawn-samples")
+    sampled.write.parquet(path)
+    kept = spark.read.parquet(path)
+    write_sample_folders(kept, out or scratch_path(spark, "sample-export"))
+    return kept
+
+
 def sample_split_random(spark: SparkSession, root: str, seed: int = 17,
                         out: str | None = None) -> DataFrame:
     """A seeded 10% sample of the samples, split 80/20 into train and test.
 
-    With ``out`` the split is also written as CSV folders ``split=train`` and
-    ``split=test`` (header, overwriting), all partitions in parallel.
+    The split is also written to ``out`` (without it, a fresh scratch folder) as CSV folders
+    ``set=train`` and ``set=test``, with header, overwriting, all partitions in parallel.
     """
-    sampled = splits.random_split(splits.subsample(training_samples(spark, root), 0.1, seed),
-                                  0.8, seed + 12)
-    if out is not None:
-        write_sample_folders(sampled, out)
-    return sampled
+    sampled = splits.random_split(splits.subsample(training_samples(spark, root), 0.1, seed), 0.8, seed + 12)
+    return _exported(spark, sampled, out)
 
 
 def sample_split_by_time(spark: SparkSession, root: str, seed: int = 17,
                          out: str | None = None) -> DataFrame:
-    """A seeded 10% sample split at its approximate 80th percentile of time."""
+    """A seeded 10% sample split at its approximate 80th percentile of time, also written as CSV folders."""
     kept = splits.subsample(training_samples(spark, root), 0.1, seed)
-    sampled = splits.time_split(kept, 0.8).select(*schemas.SAMPLE_COLUMNS, "split", "cutoff")
-    if out is not None:
-        write_sample_folders(sampled.drop("cutoff"), out)
-    return sampled
+    return _exported(spark, splits.time_split(kept, 0.8).select(*schemas.SAMPLE_COLUMNS, "split", "cutoff"), out)
 
 
 def sample_file_read(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Read exported sample CSV folders back with the sample schema.
 
-    Without ``folder``, the random split is first exported to a fresh folder
-    under the shared checkpoint folder, then read back.
+    Without ``folder``, the random split is first exported to a fresh scratch folder. The number
+    of skipped records per split goes to the log.
     """
     if folder is None:
         folder = scratch_path(spark, "sample-export")
         sample_split_random(spark, root, out=folder)
+    log.info("skipped records: %s", {r.split: r.skipped for r in count_skipped(spark, folder).collect()})
     return read_sample_folders(spark, folder)
+
+
+def ratings_with_items(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Every rating with the title and genres of its item; both null for unknown items."""
+    return ratings.join(movies.select("item_id", "title", "genres"), "item_id", "left").select(
+        "user_id", "item_id", "rating", "ts", "title", "genres")

@@ -1,14 +1,12 @@
 """CSV interchange of training samples (the trainers' input format).
 
-Writing: one folder per split (``split=train``, ``split=test``), CSV with a
-header, replacing earlier output, written by all tasks in parallel.
+Writing: one folder per split (``set=train``, ``set=test``), CSV with a header and 28 columns
+(the samples' and ``split``), replacing earlier output, written by all tasks in parallel.
 
-Reading: every part file of every split folder, as text lines. Lines are
-parsed against the fixed sample schema instead of relying on the CSV reader's
-malformed-record modes, whose outcome depends on which columns a query reads.
-A record is malformed when it has another field count or a non-empty numeric
-field that does not parse; empty numeric fields become 0, empty genre fields
-stay null.
+Reading: every part file of every split folder. Records are read as texts and parsed here instead
+of relying on the CSV reader's malformed-record modes, whose outcome depends on which columns a
+query reads. A record is malformed when it has another field count or a non-empty numeric field
+that does not parse; empty numeric fields become 0, empty genre fields stay null.
 """
 
 from __future__ import annotations
@@ -18,62 +16,37 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkrec import schemas
+from sparkrec.sources.csv_tables import read_checked, write_csv
 
-HEADER = ",".join(schemas.SAMPLE_COLUMNS)
+COLUMNS = [*schemas.SAMPLE_COLUMNS, "split"]
+HEADER = ",".join(COLUMNS)
+FOLDER = "set"
 
 
-def write_sample_folders(df: DataFrame, out: str, split_col: str = "split") -> None:
-    """Write samples as header CSV, one folder per split value, overwriting ``out``."""
-    (df.select(*schemas.SAMPLE_COLUMNS, split_col)
-     .write.mode("overwrite").option("header", True).partitionBy(split_col).csv(out))
+def write_sample_folders(df: DataFrame, out: str) -> None:
+    """Write samples with their ``split`` as header CSV, one folder per split, overwriting ``out``."""
+    write_csv(df.select(*COLUMNS, F.col("split").alias(FOLDER)), out, [FOLDER])
 
 
-#: A comma outside quotes: an even number of quotes follows it.
-_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_QUOTE = "\x01"  # stands for an escaped quote while a line is taken apart
-
-
-def _unquote(c: F.Column) -> F.Column:
-    return F.replace(F.regexp_replace(c, r'^"(.*)"$', "$1"), F.lit(_QUOTE), F.lit('"'))
-
-
-def parse_sample_lines(lines: DataFrame) -> DataFrame:
-    """Parse ``line`` (plus any other columns, kept) into typed samples and ``_bad``.
-
-    Header lines are dropped. ``_bad`` is true for malformed records.
-    """
-    body = lines.where(F.trim(F.regexp_replace("line", r"\r$", "")) != HEADER)
-    escaped = F.replace(F.regexp_replace("line", r"\r$", ""), F.lit('\\"'), F.lit(_QUOTE))
-    fields = F.split(escaped, _SEPARATOR, -1)
-    parsed = {}
-    bad = F.size(fields) != len(schemas.SAMPLE_FIELDS)
-    for i, (name, dtype) in enumerate(schemas.SAMPLE_FIELDS):
-        raw = F.trim(_unquote(F.get(fields, i)))
-        if isinstance(dtype, T.StringType):
-            parsed[name] = F.when(raw != "", raw)
+def parsed_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed samples of all records, ``split`` from the folder's name, and ``_bad`` for malformed ones."""
+    rows = read_checked(spark, folder, COLUMNS)
+    bad, parsed = F.col("_bad"), []
+    for name, kind in schemas.SAMPLE_FIELDS:
+        if isinstance(kind, T.StringType):
+            parsed.append(F.col(name))
             continue
-        typed = raw.try_cast(dtype)
-        bad = bad | ((raw != "") & typed.isNull())
-        parsed[name] = F.when(raw == "", F.lit(0).cast(dtype)).otherwise(typed)
-    keep = [c for c in lines.columns if c != "line"]
-    return body.select(*keep, *[parsed[n].alias(n) for n in schemas.SAMPLE_COLUMNS],
-                       F.coalesce(bad, F.lit(True)).alias("_bad"))
-
-
-def read_sample_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """All lines of all part files under ``folder``, with ``split`` from the folder name."""
-    return spark.read.option("recursiveFileLookup", False).text(folder).withColumnRenamed(
-        "value", "line")
+        typed = F.col(name).try_cast(kind)
+        bad = bad | (F.col(name).isNotNull() & typed.isNull())
+        parsed.append(F.when(F.col(name).isNull(), F.lit(0).cast(kind)).otherwise(typed).alias(name))
+    return rows.select(*parsed, F.col(FOLDER).cast("string").alias("split"), bad.alias("_bad"))
 
 
 def read_sample_folders(spark: SparkSession, folder: str) -> DataFrame:
     """Kept records of an export, typed as samples, plus ``split``."""
-    parsed = parse_sample_lines(read_sample_lines(spark, folder))
-    return parsed.where(~F.col("_bad")).select(*schemas.SAMPLE_COLUMNS,
-                                               F.col("split").cast("string"))
+    return parsed_samples(spark, folder).where(~F.col("_bad")).drop("_bad")
 
 
 def count_skipped(spark: SparkSession, folder: str) -> DataFrame:
     """Malformed records per split folder."""
-    parsed = parse_sample_lines(read_sample_lines(spark, folder))
-    return parsed.where(F.col("_bad")).groupBy("split").agg(F.count(F.lit(1)).alias("skipped"))
+    return parsed_samples(spark, folder).where("_bad").groupBy("split").agg(F.count(F.lit(1)).alias("skipped"))
