@@ -54,7 +54,7 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
         return current
     if sc.getCheckpointDir() is not None:
         return sc.getCheckpointDir()
-    if fallback is None and sc.master.startswith("local"):
+    if fallback is None and sc.master.startswith("local") and not sc.master.startswith("local-cluster"):
         fallback = tempfile.mkdtemp(prefix="sparkrec-checkpoints-")
     if fallback is None:
         raise ValueError("set spark.checkpoint.dir to a shared folder before running this job")
