@@ -1,10 +1,8 @@
 """Feature encoding and embedding interactions for the ranking models.
 
-Everything here is a column expression or a join against a small per-item (or
-per-genre) table, so the sample table is never regrouped: vector lookups are
-left joins that adaptive execution turns into broadcasts when the vector table
-is small, and the interactions are array expressions evaluated row by row in
-the JVM.
+Everything here is a column expression over samples, so the sample table is never
+regrouped. Samples built with item vectors already carry those of their item and
+its history; the interactions are array expressions evaluated row by row in the JVM.
 """
 
 from __future__ import annotations
@@ -16,11 +14,13 @@ from pyspark.sql import functions as F
 
 from sparkrec.functions.core import in_vocab_index, md5_hash32
 from sparkrec.operators.embeddings import DIM, dot
+from sparkrec.operators.samples import VECTOR_COLUMNS
 from sparkrec.operators.splits import positions_in_order
 from sparkrec.schemas import GENRES, NUMERIC_FEATURES
 
 KEY_COLUMNS = ["user_id", "ts", "item_id", "rating"]
 HISTORY_SLOTS = [f"recent_item_{k}" for k in range(1, 6)]
+RECENT_VECTORS = VECTOR_COLUMNS[1:]
 GENRE_COLUMNS = ([f"item_genre_{k}" for k in range(1, 4)]
                  + [f"user_genre_{k}" for k in range(1, 6)])
 
@@ -99,35 +99,20 @@ def candidate_history_cross(samples: DataFrame, buckets: int = 10_000, seed: int
     return samples.select(*KEY_COLUMNS, F.pmod(h, F.lit(buckets)).cast("long").alias("cross_bucket"))
 
 
-def attach_vectors(df: DataFrame, vectors: DataFrame, slots: dict[str, str],
-                   dim: int = DIM, fill: bool = True) -> DataFrame:
-    """Left-join the vector of each id column in ``slots`` (id column -> output column).
-
-    Missing ids get ``dim`` zeros when ``fill`` is set, else null.
-    """
-    out = df
-    for id_col, name in slots.items():
-        v = vectors.select(F.col("item_id").alias(f"_{name}_id"), F.col("vector").alias(name))
-        out = out.join(v, out[id_col] == v[f"_{name}_id"], "left").drop(f"_{name}_id")
-        if fill:
-            out = out.withColumn(name, F.coalesce(F.col(name), zeros(dim)))
-    return out
+def vector_or_zeros(c: str, dim: int = DIM) -> Column:
+    return F.coalesce(F.col(c), zeros(dim))
 
 
-def history_embedding_lookup(samples: DataFrame, vectors: DataFrame) -> DataFrame:
+def history_embedding_lookup(samples: DataFrame) -> DataFrame:
     """Candidate vector and the five history-slot vectors (zeros for padding or unknown ids)."""
-    slots = {"item_id": "item_vector"}
-    slots.update({s: f"_h{k}" for k, s in enumerate(HISTORY_SLOTS, 1)})
-    out = attach_vectors(samples, vectors, slots)
-    return out.select("user_id", "ts", "item_id", "rating", "item_vector",
-                      F.array(*[F.col(f"_h{k}") for k in range(1, 6)]).alias("history_vectors"))
+    return samples.select(*KEY_COLUMNS, vector_or_zeros("vector").alias("item_vector"),
+                          F.array(*[vector_or_zeros(c) for c in RECENT_VECTORS]).alias("history_vectors"))
 
 
-def dense_features(samples: DataFrame, vectors: DataFrame) -> DataFrame:
+def dense_features(samples: DataFrame) -> DataFrame:
     """``features``: the seven numerics (null as 0) then the candidate vector (or zeros)."""
-    out = attach_vectors(samples, vectors, {"item_id": "_cand"})
     nums = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in NUMERIC_FEATURES]
-    return out.select(*KEY_COLUMNS, "label", F.concat(F.array(*nums), F.col("_cand")).alias("features"))
+    return samples.select(*KEY_COLUMNS, "label", F.concat(F.array(*nums), vector_or_zeros("vector")).alias("features"))
 
 
 def mean_vector(vecs: Sequence[Column], dim: int = DIM) -> Column:
@@ -150,19 +135,21 @@ def genre_vectors(vectors: DataFrame, movies: DataFrame, dim: int = DIM) -> Data
 
 def profile_vectors(samples: DataFrame, vectors: DataFrame, movies: DataFrame,
                     dim: int = DIM) -> DataFrame:
-    """Add ``_item``, ``_user`` (mean of history vectors), ``_ig``, ``_ug`` and ``_h1`` vectors."""
-    slots = {"item_id": "_item"}
-    slots.update({s: f"_h{k}" for k, s in enumerate(HISTORY_SLOTS, 1)})
-    out = attach_vectors(samples, vectors, slots, dim, fill=False)
-    out = out.withColumn("_user", mean_vector([F.col(f"_h{k}") for k in range(1, 6)], dim))
-    out = out.withColumn("_item", F.coalesce("_item", zeros(dim)))
-    out = out.withColumn("_h1", F.coalesce("_h1", zeros(dim)))
-    gv = genre_vectors(vectors, movies, dim)
-    for col, name in (("item_genre_1", "_ig"), ("user_genre_1", "_ug")):
-        g = gv.select(F.col("genre").alias(f"_{name}_g"), F.col("vector").alias(name))
-        out = out.join(g, out[col] == g[f"_{name}_g"], "left").drop(f"_{name}_g")
-        out = out.withColumn(name, F.coalesce(F.col(name), zeros(dim)))
-    return out
+    """Add ``_item``, ``_user`` (mean of history vectors), ``_ig``, ``_ug`` and ``_h1`` vectors.
+
+    The vectors of all genres are one row, which every sample gets by a scalar subquery: no join of
+    the samples on a handful of genre keys, of which one may hold a third of all rows.
+    """
+    entry = F.struct("genre", "vector")
+    by_genre = F.map_from_entries(F.collect_list(entry))
+    all_genres = genre_vectors(vectors, movies, dim).select(by_genre).scalar()
+    return samples.withColumns({
+        "_item": vector_or_zeros("vector", dim),
+        "_user": mean_vector([F.col(c) for c in RECENT_VECTORS], dim),
+        "_h1": vector_or_zeros(RECENT_VECTORS[0], dim),
+        "_ig": F.coalesce(F.element_at(all_genres, F.col("item_genre_1")), zeros(dim)),
+        "_ug": F.coalesce(F.element_at(all_genres, F.col("user_genre_1")), zeros(dim)),
+    })
 
 
 def pair_interactions(samples: DataFrame, vectors: DataFrame, movies: DataFrame) -> DataFrame:
@@ -193,13 +180,6 @@ def field_interactions(samples: DataFrame, vectors: DataFrame, movies: DataFrame
     return p.select(*KEY_COLUMNS, fm_interaction(fields).alias("interaction"))
 
 
-def _history_with_candidate(samples: DataFrame, vectors: DataFrame) -> DataFrame:
-    slots = {"item_id": "_c"}
-    slots.update({s: f"_h{k}" for k, s in enumerate(HISTORY_SLOTS, 1)})
-    out = attach_vectors(samples, vectors, slots, fill=False)
-    return out.withColumn("_c", F.coalesce("_c", zeros()))
-
-
 def _with_affinity(hist: Column, cand: Column) -> Column:
     """Each vector ``v`` that is there, with ``a`` = sigmoid(v . c), computed once per vector."""
     live = F.filter(hist, lambda v: v.isNotNull())
@@ -218,16 +198,14 @@ def evolve_interest(hist_oldest_first: Column, cand: Column, dim: int = DIM) ->
         s, e["v"], lambda si, ei: (1 - e["a"]) * si + e["a"] * ei))
 
 
-def history_attention_pooling(samples: DataFrame, vectors: DataFrame) -> DataFrame:
-    p = _history_with_candidate(samples, vectors)
-    hist = F.array(*[F.col(f"_h{k}") for k in range(1, 6)])
-    return p.select(*KEY_COLUMNS, attention_pool(hist, F.col("_c")).alias("pooled"))
+def pooled_history() -> Column:
+    """The recent items' vectors of a sample, pooled by affinity to its item."""
+    return attention_pool(F.array(*RECENT_VECTORS), vector_or_zeros("vector"))
 
 
-def interest_evolution_state(samples: DataFrame, vectors: DataFrame) -> DataFrame:
-    p = _history_with_candidate(samples, vectors)
-    oldest_first = F.array(*[F.col(f"_h{k}") for k in range(5, 0, -1)])
-    return p.select(*KEY_COLUMNS, evolve_interest(oldest_first, F.col("_c")).alias("state"))
+def interest_state() -> Column:
+    """The recent items' vectors of a sample, folded from the oldest to the newest."""
+    return evolve_interest(F.array(*reversed(RECENT_VECTORS)), vector_or_zeros("vector"))
 
 
 # Default fixed linear model: weight 1 on item_rating_mean and user_rating_mean, bias -7.

@@ -37,6 +37,8 @@ RECENT_SLOTS = 5
 ITEM_GENRE_SLOTS = 3
 USER_GENRE_SLOTS = 5
 SAMPLE_ORDER = ["ts", "item_id", "rating"]
+#: The item's own vector and those of the recent items, in samples that are built with vectors.
+VECTOR_COLUMNS = ["vector", *[f"recent_vector_{i + 1}" for i in range(RECENT_SLOTS)]]
 # Heavy users (more rows than this) are split into time blocks of about this size.
 DEFAULT_BLOCK_ROWS = 500_000
 
@@ -134,7 +136,8 @@ def user_history(df: DataFrame, n: int = HISTORY_ROWS,
     Rows are ordered by ts, item_id, rating (nulls first) or by ``order``; the current row is
     excluded. Needs ``user_id, ts, item_id, rating, label, release_year`` and ``_genres`` (the
     item's genre tokens), which is dropped. With ``only``, a boolean column, just the rows where
-    it is true are returned; the others only serve as history.
+    it is true are returned; the others only serve as history. Where rows carry a ``vector``, the
+    recent items' vectors are added as ``recent_vector_1..5``.
 
     Rows are shuffled and sorted once by user and time. Each task then slides over its rows with
     running counts (see :mod:`sparkrec.operators.sliding`), so a row costs the same however long
@@ -147,7 +150,8 @@ def user_history(df: DataFrame, n: int = HISTORY_ROWS,
         "user_id", BLOCK, *[F.col(c).asc_nulls_first() for c in order])
     kept = [c for c in df.columns if c != "_genres"]
     yn, rn = (F.col(c).cast("double") for c in ("_yn", "_rn"))
-    return slide_over_history(placed, kept, n, RECENT_SLOTS, USER_GENRE_SLOTS).select(
+    carried = "vector" if "vector" in kept else None
+    return slide_over_history(placed, kept, n, RECENT_SLOTS, USER_GENRE_SLOTS, carried).select(
         *kept,
         *[f"recent_item_{i + 1}" for i in range(RECENT_SLOTS)],
         "user_rating_count",
@@ -156,25 +160,33 @@ def user_history(df: DataFrame, n: int = HISTORY_ROWS,
         round2(mean_from_sums(F.col("_rs1"), rn)).alias("user_rating_mean"),
         round2(sample_std_from_sums(F.col("_rs1"), F.col("_rs2"), rn)).alias("user_rating_std"),
         *[f"user_genre_{i + 1}" for i in range(USER_GENRE_SLOTS)],
+        *(VECTOR_COLUMNS[1:] if carried else []),
     )
 
 
 def build_samples(ratings: DataFrame, movies: DataFrame, stats: DataFrame | None = None,
                   n: int = HISTORY_ROWS, min_history: int = MIN_HISTORY,
-                  block_rows: int | None = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                  block_rows: int | None = DEFAULT_BLOCK_ROWS, vectors: DataFrame | None = None) -> DataFrame:
     """Training samples with the 27 columns of :data:`sparkrec.schemas.SAMPLE_COLUMNS`.
 
     ``stats`` defaults to :func:`item_stats` over all sample rows; pass statistics
     computed from training rows only to keep the test period out of the features.
     Rows whose user has fewer than ``min_history`` earlier rows are dropped.
+
+    ``vectors`` (``item_id, vector``) adds :data:`VECTOR_COLUMNS`, null where an item has none. They
+    join the item dimension and travel with the history, so the ratings join once however many
+    vectors a sample needs.
     """
     rows = add_label(sample_rows(ratings).select("user_id", "item_id", "rating", "ts"))
     if stats is None:
         stats = item_stats(rows)
-    joined = attach_items(rows, item_dimension(movies, stats))
+    dims = item_dimension(movies, stats)
+    if vectors is not None:
+        dims = dims.join(vectors, "item_id", "full")
+    joined = attach_items(rows, dims)
     samples = user_history(joined, n=n, block_rows=block_rows, keys=rows)
     return samples.where(F.col("user_rating_count") >= min_history).select(
-        *[F.col(c).cast(t) for c, t in schemas.SAMPLE_FIELDS]
+        *[F.col(c).cast(t) for c, t in schemas.SAMPLE_FIELDS], *(VECTOR_COLUMNS if vectors is not None else [])
     )
 
 

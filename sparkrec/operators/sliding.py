@@ -70,9 +70,9 @@ def _taken(values: pa.Array, at: np.ndarray) -> pa.Array:
     return values.take(pa.array(at, mask=at < 0))
 
 
-def history_columns(block: pa.Table, done: int, n: int, items: int,
-                    genres: int) -> tuple[np.ndarray, list[pa.Array]]:
-    """The wanted rows after the first ``done``, and their history: items, count, sums and genres."""
+def history_columns(block: pa.Table, done: int, n: int, items: int, genres: int,
+                    carried: str | None = None) -> tuple[np.ndarray, list[pa.Array]]:
+    """The wanted rows after the first ``done``, and their history: items, count, sums, genres, carried values."""
     def numbers(name: str) -> np.ndarray:
         return block[name].combine_chunks().to_numpy(zero_copy_only=False)
 
@@ -94,28 +94,35 @@ def history_columns(block: pa.Table, done: int, n: int, items: int,
     counted = liked[row_of]
     top = most_frequent(row_of[counted], coded.indices.to_numpy()[counted].astype(np.int64),
                         len(coded.dictionary), starts, rows, genres)
-    return rows, columns + [_taken(coded.dictionary, top[:, i]) for i in range(genres)]
+    columns += [_taken(coded.dictionary, top[:, i]) for i in range(genres)]
+    if carried:
+        values = block[carried].combine_chunks()
+        columns += [_taken(values, recent[:, i]) for i in range(items)]
+    return rows, columns
 
 
-def slide_over_history(rows: DataFrame, kept: list[str], n: int, items: int, genres: int) -> DataFrame:
+def slide_over_history(rows: DataFrame, kept: list[str], n: int, items: int, genres: int,
+                       carried: str | None = None) -> DataFrame:
     """``kept`` columns of the wanted rows, with the history over the ``n`` rows before each.
 
     ``rows`` must be partitioned by user and block and sorted by these and time. Adds
     ``recent_item_1..``, ``user_rating_count``, counts and sums of years and ratings (``_yn, _ys1,
-    _ys2, _rn, _rs1, _rs2``) and ``user_genre_1..``.
+    _ys2, _rn, _rs1, _rs2``) and ``user_genre_1..``. With ``carried``, a column of ``kept``, also adds
+    its values in the rows of the recent items: ``recent_<carried>_1..``.
     """
     kinds = {f.name: f for f in rows.schema.fields}
     added = ([T.StructField(f"recent_item_{i + 1}", T.LongType()) for i in range(items)]
              + [T.StructField("user_rating_count", T.LongType())]
              + [T.StructField(name, kind) for name, kind in SUMS.items()]
-             + [T.StructField(f"user_genre_{i + 1}", T.StringType()) for i in range(genres)])
+             + [T.StructField(f"user_genre_{i + 1}", T.StringType()) for i in range(genres)]
+             + [T.StructField(f"recent_{carried}_{i + 1}", kinds[carried].dataType) for i in range(items) if carried])
     schema = T.StructType([kinds[c] for c in kept] + added)
 
     def slide(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = None
         for batch in batches:
             table = pa.Table.from_batches([batch] if before is None else [before, batch])
-            found, columns = history_columns(table, len(table) - len(batch), n, items, genres)
+            found, columns = history_columns(table, len(table) - len(batch), n, items, genres, carried)
             own = table.select(kept).take(pa.array(found)).combine_chunks()
             if len(found):
                 yield pa.RecordBatch.from_arrays([*(c.chunk(0) for c in own.columns), *columns], schema.names)

@@ -25,6 +25,7 @@ from sparkrec.functions.core import in_vocab_index
 from sparkrec.operators import features as X
 from sparkrec.operators import models as ML
 from sparkrec.operators.embeddings import dot
+from sparkrec.operators.samples import VECTOR_COLUMNS
 from sparkrec.plans.embeddings import item_vectors
 from sparkrec.plans.samples import samples_with_train_stats
 from sparkrec.schemas import GENRES
@@ -42,15 +43,17 @@ def _model_root(spark: SparkSession, model_root: str | None, name: str) -> str:
     return f"{(model_root or scratch_path(spark, 'models')).rstrip('/')}/{name}"
 
 
-def _split(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def _split(spark: SparkSession, root: str, vectors: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Train and test samples, written once to the shared scratch folder and read back.
 
+    With item ``vectors``, they carry those of their item and history.
+
     Writing cuts the long sample-building lineage: every later pass of the
     estimators scans a table instead of re-planning the window job, and a lost
     executor does not force the samples to be rebuilt.
     """
     path = scratch_path(spark, "ranker-samples")
-    samples_with_train_stats(spark, root).write.mode("overwrite").parquet(path)
+    samples_with_train_stats(spark, root, vectors=vectors).write.mode("overwrite").parquet(path)
     s = spark.read.parquet(path)
     return s.where(F.col("split") == "train"), s.where(F.col("split") == "test")
 
@@ -207,15 +210,15 @@ def fm_ranker(spark: SparkSession, root: str, model_root: str | None = None,
 def field_fm_ranker(spark: SparkSession, root: str, model_root: str | None = None,
                     seed: int = 7) -> DataFrame:
     """First-order indicators, scaled numerics and the five-field interaction vector."""
-    train, test = _split(spark, root)
     vectors = item_vectors(spark, root)
+    train, test = _split(spark, root, vectors)
     movies = tables.movies(spark, root)
 
     def inter(df: DataFrame) -> DataFrame:
         p = X.profile_vectors(df, vectors, movies)
         fields = [F.col(c) for c in ("_item", "_user", "_ig", "_ug", "_h1")]
         return p.withColumn("_inter", array_to_vector(X.fm_interaction(fields))).drop(
-            "_item", "_user", "_ig", "_ug", "_h1", "_h2", "_h3", "_h4", "_h5")
+            "_item", "_user", "_ig", "_ug", "_h1", *VECTOR_COLUMNS)
 
     tr, te, stages = _indicators(inter(train), inter(test), spark, root)
     stages.append(VectorAssembler(
@@ -283,26 +286,10 @@ def two_tower_ranker(spark: SparkSession, root: str, model_root: str | None = No
     return scored
 
 
-def _sequence_inputs(df: DataFrame, vectors: DataFrame, use_state: bool) -> DataFrame:
-    slots = {"item_id": "_c"}
-    slots.update({s: f"_h{k}" for k, s in enumerate(X.HISTORY_SLOTS, 1)})
-    p = X.attach_vectors(df, vectors, slots, fill=False).withColumn("_c", F.coalesce("_c", X.zeros()))
-    if use_state:
-        hist = F.array(*[F.col(f"_h{k}") for k in range(5, 0, -1)])
-        summary = X.evolve_interest(hist, F.col("_c"))
-    else:
-        hist = F.array(*[F.col(f"_h{k}") for k in range(1, 6)])
-        summary = X.attention_pool(hist, F.col("_c"))
-    return p.withColumn("_summary", summary)
-
-
-def _history_ranker(spark, root, model_root, seed, use_state: bool, name: str) -> DataFrame:
-    train, test = _split(spark, root)
-    vectors = item_vectors(spark, root)
-    x = F.concat("_summary", "_c", _numerics(), _genre_index_array())
-    model, scored = ML.fit_array_mlp(_sequence_inputs(train, vectors, use_state),
-                                     _sequence_inputs(test, vectors, use_state),
-                                     x, 10 + 10 + 7 + 8, [128, 64], seed)
+def _history_ranker(spark, root, model_root, seed, summary: F.Column, name: str) -> DataFrame:
+    train, test = _split(spark, root, item_vectors(spark, root))
+    x = F.concat(summary, X.vector_or_zeros("vector"), _numerics(), _genre_index_array())
+    model, scored = ML.fit_array_mlp(train, test, x, 10 + 10 + 7 + 8, [128, 64], seed)
     _save(spark, model, model_root, name, scored)
     return scored
 
@@ -310,13 +297,13 @@ def _history_ranker(spark, root, model_root, seed, use_state: bool, name: str) -
 def attention_ranker(spark: SparkSession, root: str, model_root: str | None = None,
                      seed: int = 7) -> DataFrame:
     """Attention-pooled history, candidate vector, numerics and genre indices, 128-64 network."""
-    return _history_ranker(spark, root, model_root, seed, False, "attention")
+    return _history_ranker(spark, root, model_root, seed, X.pooled_history(), "attention")
 
 
 def sequence_ranker(spark: SparkSession, root: str, model_root: str | None = None,
                     seed: int = 7) -> DataFrame:
     """Evolved interest state, candidate vector, numerics and genre indices, 128-64 network."""
-    return _history_ranker(spark, root, model_root, seed, True, "sequence")
+    return _history_ranker(spark, root, model_root, seed, X.interest_state(), "sequence")
 
 
 GATE = 0.9

@@ -23,11 +23,14 @@ from sparkrec.session import scratch_path
 log = logging.getLogger("sparkrec.samples")
 
 
-def training_samples(spark: SparkSession, root: str,
-                     block_rows: int | None = S.DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Every rating as a training sample: label, item features and trailing user history."""
+def training_samples(spark: SparkSession, root: str, block_rows: int | None = S.DEFAULT_BLOCK_ROWS,
+                     vectors: DataFrame | None = None) -> DataFrame:
+    """Every rating as a training sample: label, item features and trailing user history.
+
+    With item ``vectors``, each sample also carries its item's and its recent items' vectors.
+    """
     return S.build_samples(tables.ratings(spark, root), tables.movies(spark, root),
-                           block_rows=block_rows)
+                           block_rows=block_rows, vectors=vectors)
 
 
 def write_training_samples(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -140,7 +143,8 @@ def rating_time_cutoff(spark: SparkSession, root: str, q: float = 0.8) -> DataFr
 
 
 def samples_with_train_stats(spark: SparkSession, root: str, q: float = 0.8,
-                             block_rows: int | None = S.DEFAULT_BLOCK_ROWS) -> DataFrame:
+                             block_rows: int | None = S.DEFAULT_BLOCK_ROWS,
+                             vectors: DataFrame | None = None) -> DataFrame:
     """Samples whose item statistics use only ratings at or before the time cutoff.
 
     The cutoff is the smallest time with at least ``q`` of timed rows at or before
@@ -150,7 +154,8 @@ def samples_with_train_stats(spark: SparkSession, root: str, q: float = 0.8,
     rows = S.sample_rows(tables.ratings(spark, root))
     cutoff = splits.exact_cutoff(rows, "ts", q)
     stats = S.item_stats(rows.where(F.col("ts") <= cutoff))
-    samples = S.build_samples(rows, tables.movies(spark, root), stats=stats, block_rows=block_rows)
+    samples = S.build_samples(rows, tables.movies(spark, root), stats=stats, block_rows=block_rows,
+                              vectors=vectors)
     return samples.withColumn("split", F.when(F.col("ts") <= cutoff, "train").otherwise("test"))
 
 
