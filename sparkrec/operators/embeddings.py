@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkrec.operators.splits import positions_in_order
+
 DIM = 10
 # Default query vector of the nearest-item search, in order.
 DEFAULT_QUERY = [0.795, 0.583, 1.120, 0.850, 0.174, -0.839, -0.0633, 0.249, 0.673, -0.237]
@@ -42,6 +44,20 @@ def item_sequences(ratings: DataFrame, threshold: float = 3.5) -> DataFrame:
                        F.array_join(items.cast("array<string>"), " ").alias("items_text"))
 
 
+def training_chunks(ratings: DataFrame, threshold: float = 3.5, length: int = 1_000) -> DataFrame:
+    """``user_id, items``: each user's liked items in time order, cut into lists of bounded length.
+
+    Word2Vec itself looks at no more than 1,000 items at a time, so the cut changes no context, and
+    a user with many rows never becomes one list in one task.
+    """
+    liked = ratings.where((F.col("rating") >= threshold) & F.col("item_id").isNotNull()
+                          & F.col("ts").isNotNull()).select("user_id", "ts", "item_id")
+    placed = positions_in_order(liked, ["user_id"], [F.col("ts"), F.col("item_id")])
+    return placed.groupBy("user_id", F.floor(F.col("_pos") / length).alias("_chunk")).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("_pos", "item_id"))), lambda p: p["item_id"]).alias("items")
+    ).drop("_chunk")
+
+
 def train_item2vec(sequences: DataFrame, dim: int = DIM, window: int = 5, iters: int = 10,
                    min_count: int = 5, seed: int = 42, partitions: int = 1):
     """Fit skip-gram Word2Vec on ``items`` (as tokens). Returns the MLlib model.
@@ -212,6 +228,14 @@ def similar_items(vectors: DataFrame, k: int = 20, block_size: int = 2_000) -> D
             .select("item_id", "rank", "neighbour_id", "similarity"))
 
 
+def similar_to(vectors: DataFrame, item: int, k: int = 20) -> DataFrame:
+    """The ``k`` items most cosine-similar to one item; none when it has no vector."""
+    anchor = vectors.where(F.col("item_id") == item).select("vector").scalar()
+    cosine = dot(F.col("vector"), anchor) / (norm("vector") * norm(anchor))
+    return (vectors.where(F.col("item_id") != item).select("item_id", cosine.alias("similarity"))
+            .where(F.col("similarity").isNotNull()).orderBy(F.desc("similarity"), "item_id").limit(k))
+
+
 def lsh_model(vectors: DataFrame, bucket_length: float = 0.1, tables: int = 3, seed: int = 7):
     """Fit MLlib's random-projection LSH (only the dimension is taken from the data)."""
     from pyspark.ml.feature import BucketedRandomProjectionLSH

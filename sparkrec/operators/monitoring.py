@@ -17,6 +17,10 @@ LOG_PATTERNS = [
     ("roc_auc", r"auc:\s([0-1].[0-9]*)"),
     ("pr_auc", r"auc_1:\s([0-1].[0-9]*)"),
 ]
+# Held-out results as the trainers print them: (column, text before the number).
+TEST_RESULTS = [("test_loss", "Test Loss "), ("test_accuracy", "Test Accuracy "),
+                ("test_roc_auc", "Test ROC AUC "), ("test_pr_auc", "Test PR AUC ")]
+NUMBER = r"([-+]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][-+]?[0-9]+)?)"
 GATE_THRESHOLD = 0.9
 # Loss rule settings: compare with the save num_steps earlier; flag drops under
 # diff_percent and rises over increase_percent.
@@ -77,6 +81,30 @@ def final_accuracy(metrics: DataFrame) -> DataFrame:
         F.max_by("value", F.struct("line_no", "occurrence")).alias("final_accuracy"))
 
 
+def test_results(run_logs: DataFrame) -> DataFrame:
+    """Per run, the test results printed last: highest line_no, then the last place in its text.
+
+    Text that is no finite number after a measure's name does not count as printed.
+    """
+    lines = run_logs.where(F.col("line").contains("Test "))
+    last = {}
+    for name, text in TEST_RESULTS:
+        numbers = F.transform(F.regexp_extract_all("line", F.lit(text + NUMBER), 1), lambda v: v.try_cast("double"))
+        last[name] = F.try_element_at(F.filter(numbers, lambda v: F.abs(v) < float("inf")), F.lit(-1))
+    return lines.select("run_id", "line_no", *[c.alias(name) for name, c in last.items()]).groupBy("run_id").agg(
+        *[F.max_by(name, F.when(F.col(name).isNotNull(), F.col("line_no"))).alias(name) for name in last])
+
+
+def experiment_report(trials: DataFrame, run_logs: DataFrame) -> DataFrame:
+    """Every trial with its parameters, running time, last logged accuracy and printed test results."""
+    once = trials.dropDuplicates(["trial_id"])
+    found = final_accuracy(log_metrics(run_logs)).join(test_results(run_logs), "run_id", "full")
+    seconds = F.timestamp_diff("MICROSECOND", F.col("started_at"), F.col("ended_at")) / 1e6
+    return once.join(found, once["trial_id"] == found["run_id"], "left").select(
+        "trial_id", "tuning_job", "task", "status", "learning_rate", "epochs", "batch_size",
+        seconds.alias("elapsed_seconds"), "final_accuracy", *[name for name, _ in TEST_RESULTS])
+
+
 def passes(x: Column, threshold: float = GATE_THRESHOLD) -> Column:
     """Strictly above the threshold; null and NaN fail."""
     return F.coalesce((x > threshold) & ~F.isnan(x), F.lit(False))

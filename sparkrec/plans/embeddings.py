@@ -51,31 +51,47 @@ def lsh_bucket_ids(spark: SparkSession, root: str) -> DataFrame:
     return E.lsh_buckets(item_vectors(spark, root))
 
 
-def item2vec_embeddings(spark: SparkSession, root: str, seed: int = 42,
-                        partitions: int = 4) -> DataFrame:
-    """Item vectors learned by skip-gram Word2Vec over users' liked-item sequences."""
-    seqs = E.item_sequences(tables.ratings(spark, root))
-    model = E.train_item2vec(seqs, seed=seed, partitions=partitions)
-    return E.model_vectors(model)
-
-
-def build_embeddings(spark: SparkSession, root: str, out: str, seed: int = 42,
-                     anchor_item: int = 158) -> dict[str, DataFrame]:
-    """The full embedding job: train, publish table and file, and run the searches.
-
-    Writes ``out/vectors`` (Parquet) and ``out/embedding_file`` (text lines
-    ``id:v1 ... v10``), both replacing earlier output, then returns the vector
-    table, the 20 items most similar to ``anchor_item`` (when it has a vector),
-    the bucket ids and the approximate neighbours of the query vector.
-    """
-    vectors = item2vec_embeddings(spark, root, seed=seed)
-    vectors.write.mode("overwrite").parquet(f"{out}/vectors")
+def _trained_vectors(spark: SparkSession, root: str, out: str, seed: int, partitions: int) -> DataFrame:
+    """Train on users' liked items, and publish ``out/vectors`` (table) and ``out/embedding_file`` (text)."""
+    model = E.train_item2vec(E.training_chunks(tables.ratings(spark, root)), seed=seed, partitions=partitions)
+    E.model_vectors(model).write.mode("overwrite").parquet(f"{out}/vectors")
     table = spark.read.parquet(f"{out}/vectors")
     E.write_vector_file(table, f"{out}/embedding_file")
-    similar = E.similar_items(table).where(F.col("item_id") == anchor_item)
-    return {
-        "vectors": table,
-        "similar_to_anchor": similar,
-        "buckets": E.lsh_buckets(table),
-        "nearest": E.nearest_lsh(table),
-    }
+    return table
+
+
+def item2vec_embeddings(spark: SparkSession, root: str, out: str | None = None, seed: int = 42,
+                        partitions: int = 4, anchor_item: int = 158) -> DataFrame:
+    """Item vectors learned by skip-gram Word2Vec over users' liked-item sequences.
+
+    Writes under ``out`` (without it, a fresh scratch folder), replacing earlier output: ``vectors``,
+    ``embedding_file`` (lines ``id:v1 ... v10``), ``similar`` (the 20 items most similar to
+    ``anchor_item``), ``buckets`` and ``nearest`` (approximate neighbours of the query vector).
+    """
+    out = out or scratch_path(spark, "embeddings")
+    table = _trained_vectors(spark, root, out, seed, partitions)
+    for name, found in (("similar", E.similar_to(table, anchor_item)), ("buckets", E.lsh_buckets(table)),
+                        ("nearest", E.nearest_lsh(table))):
+        found.write.mode("overwrite").parquet(f"{out}/{name}")
+    return table
+
+
+def published_vectors(spark: SparkSession, path: str, trained: DataFrame) -> DataFrame:
+    """``item_id, line, vector`` of every line of an embedding file, which must hold exactly ``trained``.
+
+    Raises ``ValueError`` if a line is rejected, missing, repeated or gives other values.
+    """
+    found = E.parse_vector_lines(spark.read.text(path).withColumnRenamed("value", "line"))
+    both = trained.select("item_id", F.col("vector").alias("_trained")).join(found, "item_id", "full")
+    same = F.col("vector").isNotNull() & F.col("vector").eqNullSafe(F.col("_trained"))
+    wrong, lines = both.agg(F.count_if(~same), F.count("line")).first()
+    if wrong or lines != trained.count():
+        raise ValueError(f"{path} does not give back the trained vectors: {wrong} of {lines} lines differ")
+    return found.select("item_id", "line", "vector")
+
+
+def build_embeddings_publish(spark: SparkSession, root: str, out: str | None = None, seed: int = 42,
+                             partitions: int = 4) -> DataFrame:
+    """Train item vectors, publish them as a file and return what the file gives back, once proven equal."""
+    out = out or scratch_path(spark, "embeddings")
+    return published_vectors(spark, f"{out}/embedding_file", _trained_vectors(spark, root, out, seed, partitions))
