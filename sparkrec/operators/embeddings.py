@@ -231,8 +231,9 @@ def similar_items(vectors: DataFrame, k: int = 20, block_size: int = 2_000) -> D
 def similar_to(vectors: DataFrame, item: int, k: int = 20) -> DataFrame:
     """The ``k`` items most cosine-similar to one item; none when it has no vector."""
     anchor = vectors.where(F.col("item_id") == item).select("vector").scalar()
-    cosine = dot(F.col("vector"), anchor) / (norm("vector") * norm(anchor))
-    return (vectors.where(F.col("item_id") != item).select("item_id", cosine.alias("similarity"))
+    cosine = F.try_divide(dot("vector", "_anchor"), norm("vector") * norm("_anchor"))
+    others = vectors.where(F.col("item_id") != item).withColumn("_anchor", anchor)
+    return (others.select("item_id", cosine.alias("similarity"))
             .where(F.col("similarity").isNotNull()).orderBy(F.desc("similarity"), "item_id").limit(k))
 
 

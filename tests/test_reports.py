@@ -59,3 +59,10 @@ def test_published_file_gives_back_the_vectors(spark, small_root, tmp_path):
     other = spark.createDataFrame(trained[1:], "item_id long, vector array<double>")
     with pytest.raises(ValueError, match="does not give back"):
         embeddings.published_vectors(spark, f"{out}/embedding_file", other)
+
+
+def test_items_similar_to_one_item(spark):
+    vectors = spark.createDataFrame([(1, [1.0, 0.0]), (2, [2.0, 0.1]), (3, [0.0, 1.0]), (4, [0.0, 0.0])],
+                                    "item_id long, vector array<double>")
+    assert [r.item_id for r in E.similar_to(vectors, 1).collect()] == [2, 3]
+    assert E.similar_to(vectors, 9).collect() == []
