@@ -14,10 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkrec.llm.components import saved
 from sparkrec.llm.textarrays import mix
 
 SLICE_BITS = 6
 PROBES = 4
+#: Parts in which the driver reads a finished filter.
+FETCHES = 4
 #: Bits to allow for each entered level, for about one false probe in a hundred.
 BITS_PER_KEY = 10
 
@@ -51,7 +54,9 @@ def build_filter(keys: DataFrame, size: int) -> np.ndarray:
     rows = keys.select(F.shiftrightunsigned("key", 64 - SLICE_BITS).cast("int").alias("slice"), "key",
                        F.col("level").cast("int")).repartition(1 << SLICE_BITS, "slice")
     table = np.zeros((1 << SLICE_BITS, slice_bytes), np.uint8)
-    for row in rows.mapInArrow(fill, "slice int, bits binary").toLocalIterator():
+    # all slices are filled at once; reading them back takes few jobs, each with a bounded part of the whole
+    filled = saved(rows.mapInArrow(fill, "slice int, bits binary"), "filter-slices")
+    for row in filled.coalesce(FETCHES).toLocalIterator():
         table[row.slice] = np.frombuffer(row.bits, np.uint8)
     return table
 
