@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkrec.llm.textarrays import NOT_LETTERS, distinct_per_text, text_chunks, word_hashes
+from sparkrec.llm.textarrays import NOT_LETTERS, SMALL_CHUNK_BYTES, distinct_per_text, text_chunks, word_hashes
 
 FEATURE_BITS = 18
 #: Words also count by their first bytes, so that endings and compounds share evidence.
@@ -22,7 +22,7 @@ SPACES_ONLY = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 def feature_ids(column: pa.Array, parting: np.ndarray = NOT_LETTERS) -> Iterator[np.ndarray]:
     """The hashed feature numbers of each text's distinct words and word stems, lower-cased."""
-    for _, _, data, offsets in text_chunks(column):
+    for _, _, data, offsets in text_chunks(column, SMALL_CHUNK_BYTES):
         forms, ranges = word_hashes(data, offsets, parting, STEM_BYTES)
         ids, starts = distinct_per_text(forms.ravel(), ranges * forms.shape[1])
         ids = (ids >> np.uint64(64 - FEATURE_BITS)).astype(np.int32)

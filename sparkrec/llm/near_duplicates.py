@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from sparkrec.llm.components import join_components, saved
 from sparkrec.llm.levelfilter import BITS_PER_KEY, build_filter, levels
-from sparkrec.llm.textarrays import mix, text_chunks, word_hashes, word_shingles
+from sparkrec.llm.textarrays import SMALL_CHUNK_BYTES, mix, text_chunks, word_hashes, word_shingles
 from sparkrec.sources.tables import table_path
 
 #: A pair with similarity 0.8 shares no band with a chance of about 3 in a million.
@@ -37,7 +37,7 @@ _BAND_SEED = mix(np.arange(1000, 1000 + BANDS, dtype=np.uint64))
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
-    for _, _, data, offsets in text_chunks(column):
+    for _, _, data, offsets in text_chunks(column, SMALL_CHUNK_BYTES):
         yield from word_shingles(*word_hashes(data, offsets), size)
 
 

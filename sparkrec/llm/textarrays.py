@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 #: The six characters that part words: space, tab, line feed, vertical tab, form feed, return.
 SPACES = b" \t\n\x0b\x0c\r"
 CHUNK_BYTES = 1 << 20
+#: For work that gives something for each text: more text at once would only take more memory.
+SMALL_CHUNK_BYTES = 1 << 18
 
 _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15
@@ -46,7 +48,7 @@ _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the hash base and of its inverse."""
     if len(_powers[0]) < n:
-        size = max(n, CHUNK_BYTES + (CHUNK_BYTES >> 2))
+        size = max(n, SMALL_CHUNK_BYTES) * 5 // 4
         for i, base in enumerate((_BASE, _BASE_INVERSE)):
             steps = np.full(size, base, np.uint64)
             steps[0] = 1

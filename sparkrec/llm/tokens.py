@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 
-from sparkrec.llm.textarrays import prefix_hashes, substring_hashes, text_chunks
+from sparkrec.llm.textarrays import SMALL_CHUNK_BYTES, prefix_hashes, substring_hashes, text_chunks
 
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
 #: Code points with the Unicode property White_Space.
@@ -104,7 +104,7 @@ class TextEncoder:
 
     def encode(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, in order; null counts as empty, broken UTF-8 is replaced."""
-        for _, _, data, offsets in text_chunks(column):
+        for _, _, data, offsets in text_chunks(column, SMALL_CHUNK_BYTES):
             raw = data.tobytes()
             try:
                 text, lead = raw.decode(), np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80, dtype=np.int32)))
