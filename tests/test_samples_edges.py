@@ -94,6 +94,22 @@ def test_heavy_user_blocks_match_plain_window(spark, small_root):
     assert blocked.exceptAll(plain).count() == 0
 
 
+def test_heavy_users_do_not_join_items_again(spark):
+    movies = _movies(spark, [(1, "A (2000)", "Drama")])
+    ratings = _ratings(spark, [(1, 1, 4.0, 86_400 * i) for i in range(500)])
+    plain, blocked = (S.build_samples(ratings, movies, block_rows=rows)._jdf.queryExecution().optimizedPlan()
+                      .toString().count("AS release_year#") for rows in (None, 200))
+    assert blocked == plain > 0
+
+
+def test_blocks_of_uneven_days_match_plain_window(spark):
+    movies = _movies(spark, [(i, f"A ({1990 + i})", "Drama|War" if i % 3 else "Comedy") for i in range(1, 8)])
+    days = [d for d in range(60) for _ in range((1, 3, 150, 7, 450)[d % 5])]
+    ratings = _ratings(spark, [(i % 50 // 49, i % 9, i % 11 / 2, 86_400 * d + i) for i, d in enumerate(days)])
+    plain, blocked = (S.build_samples(ratings, movies, block_rows=rows) for rows in (None, 200))
+    assert blocked.count() == plain.count() and plain.exceptAll(blocked).isEmpty()
+
+
 def test_repeated_rows_are_kept(spark):
     movies = _movies(spark, [(1, "A (2000)", "Drama")])
     rows = [(1, 1, 4.0, 1), (1, 1, 4.0, 2), (1, 1, 4.0, 2), (1, 1, 4.0, 3)]
