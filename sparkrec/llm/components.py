@@ -5,14 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkrec.session import scratch_path
-
-
-def saved(rows: DataFrame, name: str) -> DataFrame:
-    """Write a table to the shared scratch folder and read it back, which cuts its lineage."""
-    path = scratch_path(rows.sparkSession, name)
-    rows.write.option("compression", "zstd").parquet(path)
-    return rows.sparkSession.read.parquet(path)
+from sparkrec.session import saved
 
 
 def _moved(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:

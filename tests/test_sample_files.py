@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkrec import schemas
+from sparkrec.operators import splits
 from sparkrec.plans import samples
 from sparkrec.sources import csv_tables
 from sparkrec.sources.sample_files import (HEADER, count_skipped, read_sample_folders,
@@ -24,6 +25,14 @@ def test_export_reads_back_exactly(spark, small_root, tmp_path):
     assert_same_rows(b, a)
 
 
+def test_time_split_draws_its_samples_once(spark, small_root, monkeypatch):
+    drawn, split = [], splits.time_split
+    monkeypatch.setattr(splits, "time_split", lambda rows, q: drawn.append(rows) or split(rows, q))
+    rows = samples.sample_split_by_time(spark, small_root).collect()
+    assert "MapInArrow" not in drawn[0]._jdf.queryExecution().toString()
+    assert len(rows) == drawn[0].count() and all((r.ts <= r.cutoff) == (r.split == "train") for r in rows)
+
+
 def test_malformed_records_are_skipped(spark, tmp_path):
     folder = tmp_path / "set=train"
     folder.mkdir()
