@@ -97,3 +97,16 @@ def test_nearest_exact_and_lsh(spark):
         assert abs(r.distance - d[r.item_id - 1]) < 1e-9
     buckets = E.lsh_buckets(df).collect()
     assert all(len(r.buckets) == 3 for r in buckets)
+
+
+def test_batches_read_their_input_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def noted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    out = splits.assign_batches(spark.range(1000).mapInArrow(noted, "id long"), size=100)
+    assert out.groupBy("batch").count().where("count = 100").count() == 10
+    assert read.value == 1000
