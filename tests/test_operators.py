@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkrec.operators import embeddings as E
 from sparkrec.operators import splits
+from sparkrec.plans import features
 
 
 def test_subsample_and_split_are_seeded_and_disjoint(spark):
@@ -110,3 +111,10 @@ def test_batches_read_their_input_once(spark):
     out = splits.assign_batches(spark.range(1000).mapInArrow(noted, "id long"), size=100)
     assert out.groupBy("batch").count().where("count = 100").count() == 10
     assert read.value == 1000
+
+
+def test_indicators_build_their_samples_once(spark, small_root, monkeypatch):
+    given, encode = [], features.X.indicator_indices
+    monkeypatch.setattr(features.X, "indicator_indices", lambda rows, n: given.append(rows) or encode(rows, n))
+    assert features.indicator_indices(spark, small_root).count() == given[0].count() > 0
+    assert "MapInArrow" not in given[0]._jdf.queryExecution().toString()
