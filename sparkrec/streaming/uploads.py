@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sparkrec import schemas
 from sparkrec.session import scratch_path
 from sparkrec.sources import uploads as U
-from sparkrec.sources.tables import stream_path
+from sparkrec.sources.tables import batch_limit, stream_path
 
 
 def _write_batch(out: str):
@@ -32,11 +32,11 @@ def _write_batch(out: str):
 
 
 def start_upload_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                        files_per_trigger: int = 1, available_now: bool = True,
+                        files_per_trigger: int | None = None, available_now: bool = True,
                         pattern: str = "*.parquet"):
     """Start the ingest stream from the upload-line files under ``source``."""
     lines = (spark.readStream.schema(schemas.RATING_UPLOADS)
-             .option("maxFilesPerTrigger", files_per_trigger)
+             .options(**batch_limit(files_per_trigger))
             .option("pathGlobFilter", pattern).parquet(source))
     classified = U.classify_lines(lines).dropDuplicates(U.KEY)
     writer = (classified.writeStream.foreachBatch(_write_batch(out))

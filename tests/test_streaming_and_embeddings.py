@@ -2,6 +2,7 @@
 
 from sparkrec.operators import embeddings as E
 from sparkrec.plans import ingest
+from sparkrec.schemas import RATING_UPLOADS
 from sparkrec.sources import tables
 from sparkrec.streaming import uploads
 
@@ -26,3 +27,12 @@ def test_item2vec_puts_co_liked_items_closer(spark, data_root):
     assert vectors.count() > 0
     row = E.cosine_quality(vectors, seqs).first()
     assert row.co_liked > row.all_pairs
+
+
+def test_small_upload_files_share_a_micro_batch(spark, tmp_path):
+    for i in range(4):
+        lines = [(f"f{i}.csv", 1, "userId,movieId,rating,timestamp"), (f"f{i}.csv", 2, f"{i},5,4.0,1000")]
+        spark.createDataFrame(lines, RATING_UPLOADS).coalesce(1).write.mode("append").parquet(f"{tmp_path}/lines")
+    uploads.start_upload_stream(spark, f"{tmp_path}/lines", f"{tmp_path}/out", f"{tmp_path}/state").awaitTermination()
+    assert uploads.ingested_ratings(spark, f"{tmp_path}/out").count() == 4
+    assert len(list((tmp_path / "out" / "ratings").glob("batch=*"))) == 1
