@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sparkrec.operators import averaging, models
 from sparkrec.operators.dense import DenseNetwork
+from sparkrec.operators.factorization import FactorizationMachine
 
 
 def inputs(n=12):
@@ -70,3 +71,31 @@ def test_estimators_cache_only_the_columns_they_read(spark, monkeypatch):
         "features", array_to_vector("x"))
     _, scored = models.fit_vector_classifier(rows, rows, LogisticRegression(maxIter=2), [])
     assert cached == [["label", "features"]] and scored.count() == 50
+
+
+def test_factorization_machine_has_right_gradients_and_scores():
+    draw = np.random.default_rng(2)
+    x, label = np.hstack([draw.integers(0, 3, (9, 2)), draw.normal(size=(9, 2))]), draw.integers(0, 2, 9)
+    machine = FactorizationMachine([3, 4], 2, 2)
+    w = {k: v + draw.normal(0, 0.3, v.shape) for k, v in machine.start(1).items()}
+    for row, p in zip(x, machine.apply(w, x), strict=True):
+        features = np.concatenate([np.eye(3)[int(row[0])], np.eye(4)[int(row[1])], row[2:]])
+        z = w["intercept"][0] + features @ w["linear"]
+        z += sum(features[i] * features[j] * (w["factors"][i] @ w["factors"][j]) for i in range(9) for j in range(i))
+        assert p == pytest.approx(1 / (1 + np.exp(-z)))
+
+    def loss():
+        p = machine.apply(w, x)
+        return -np.mean(np.where(label == 1, np.log(p), np.log(1 - p)))
+
+    found = machine.gradients(w, x, label)
+    for name, values in w.items():
+        flat = values.reshape(-1)
+        for i in range(flat.size):
+            before = flat[i]
+            flat[i] = before + 1e-5
+            up = loss()
+            flat[i] = before - 1e-5
+            down = loss()
+            flat[i] = before
+            assert found[name].reshape(-1)[i] == pytest.approx((up - down) / 2e-5, abs=1e-7), name
