@@ -1,7 +1,7 @@
 """Streams give the batch result; learned item vectors put co-liked items closer."""
 
 from sparkrec.operators import embeddings as E
-from sparkrec.plans import ingest
+from sparkrec.plans import embeddings, ingest
 from sparkrec.schemas import RATING_UPLOADS
 from sparkrec.sources import tables
 from sparkrec.streaming import uploads
@@ -36,3 +36,8 @@ def test_small_upload_files_share_a_micro_batch(spark, tmp_path):
     uploads.start_upload_stream(spark, f"{tmp_path}/lines", f"{tmp_path}/out", f"{tmp_path}/state").awaitTermination()
     assert uploads.ingested_ratings(spark, f"{tmp_path}/out").count() == 4
     assert len(list((tmp_path / "out" / "ratings").glob("batch=*"))) == 1
+
+
+def test_training_uses_the_whole_cluster_where_there_are_items_enough():
+    tasks = [embeddings.training_partitions(items, 12) for items in (0, 400_000, 700_000, 40_000_000)]
+    assert tasks == [4, 4, 7, 12]
