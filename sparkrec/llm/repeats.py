@@ -11,9 +11,11 @@ equal. All steps are exact, and each counts equal contexts before it compares th
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from sparkrec.sources.tables import table_path
 
 LENGTH, SEED = 100, 24
 #: Contexts of one anchor that are sorted together, and contexts handled by one array step.
-GROUP_CONTEXTS, STEP_CONTEXTS = 4000, 20_000
+GROUP_CONTEXTS, STEP_CONTEXTS = 4000, 5000
 #: Places for hashes of contexts that a task has given; a later one takes an earlier one's place.
 REMEMBERED_CONTEXTS = 1 << 17
 #: Anchors take many times the memory of their text, so little text is handled at a time.
@@ -128,8 +130,8 @@ def equal_windows(group: np.ndarray, doc: np.ndarray, start: np.ndarray, windows
         same = np.zeros(len(has), bool)
         same[1:] = key[rank[1:]] == key[rank[:-1]]
         # hashes only propose: the bytes themselves decide
-        for i in range(0, len(has), 1 << 16):
-            at = np.flatnonzero(same[i:i + (1 << 16)]) + i
+        for i in range(0, len(has), 1 << 12):
+            at = np.flatnonzero(same[i:i + (1 << 12)]) + i
             if len(at):
                 a, b = (data[begin[rank[x]][:, None] + np.arange(LENGTH)] for x in (at, at - 1))
                 same[at] = (a == b).all(1)
@@ -139,8 +141,9 @@ def equal_windows(group: np.ndarray, doc: np.ndarray, start: np.ndarray, windows
 def contested_repeats(contexts: DataFrame) -> DataFrame:
     """Windows of different contexts of one anchor that also occur in an earlier one.
 
-    Returns doc_id, start, end and ``content``: null for repeats, and two hashes for the first of
-    equal windows where the anchor's contexts were too many to be sorted in one group.
+    Returns doc_id, start, end and ``content``: null for repeats, which are joined where their windows
+    follow each other, and two hashes for the first of equal windows where the anchor's contexts were
+    too many to be sorted in one group.
     """
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -165,19 +168,26 @@ def contested_repeats(contexts: DataFrame) -> DataFrame:
         data, offsets = data[offsets[0]:offsets[-1]], offsets - offsets[0]
         group = np.cumsum(np.concatenate(([0], (key[1:] != key[:-1]) | (part[1:] != part[:-1]))))
         prefix = byte_prefix_hashes(data)
+        found = np.zeros(len(data), bool)
         for context, place, repeated in equal_windows(group, doc, start, windows, anchor, data, offsets):
-            split = ~repeated & (parts[context] > 1)
-            for at, named in ((repeated, False), (split, True)):
-                c, begin = context[at], start[context[at]] + place[at]
-                names = [None] * len(c)
-                if named:
-                    inner = offsets[c] + place[at]
-                    names = [x.tobytes() for x in np.stack(
-                        [substring_hashes(prefix, inner, inner + LENGTH),
-                         substring_hashes(prefix, inner + 9, inner + LENGTH - 9)], 1)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc[c]), pa.array(begin), pa.array(begin + LENGTH), pa.array(names, pa.binary())],
-                    ["doc_id", "start", "end", "content"])
+            inner = offsets[context] + place
+            found[inner[repeated]] = True
+            apart = ~repeated & (parts[context] > 1)
+            c, inner, begin = context[apart], inner[apart], (start[context] + place)[apart]
+            if len(c):
+                names = np.stack([substring_hashes(prefix, inner, inner + LENGTH),
+                                  substring_hashes(prefix, inner + 9, inner + LENGTH - 9)], 1)
+                yield spans(doc[c], begin, begin + LENGTH, [x.tobytes() for x in names])
+        # windows start well before their context ends, so no run of them reaches the next one
+        first, end = np.flatnonzero(np.diff(found, prepend=False, append=False)).reshape(-1, 2).T
+        c = np.searchsorted(offsets, first, "right") - 1
+        moved = start[c] - offsets[c]
+        yield spans(doc[c], first + moved, end + moved + LENGTH - 1, [None] * len(c))
+
+    def spans(doc: np.ndarray, start: np.ndarray, end: np.ndarray, content: list) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(doc), pa.array(start), pa.array(end), pa.array(content, pa.binary())],
+            ["doc_id", "start", "end", "content"])
 
     return contexts.mapInArrow(find, "doc_id long, start long, end long, content binary")
 
@@ -224,24 +234,25 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame
     """
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept, counts = [], []
-            data, offsets = binary_column(batch.column("text"))
-            for i, spans in enumerate(batch.column("_spans").to_pylist()):
-                text = data[offsets[i]:offsets[i + 1]]
-                depth = np.zeros(len(text) + 1, np.int32)
-                if spans:
-                    ends = np.array([(s["start"], s["end"]) for s in spans])
-                    np.add.at(depth, ends[:, 0].clip(0, len(text)), 1)
-                    np.add.at(depth, ends[:, 1].clip(0, len(text)), -1)
+            for i, j, data, offsets in text_chunks(batch.column("text"), SLICE_BYTES):
+                spans, size = batch.column("_spans").slice(i, j - i), np.diff(offsets)
+                text = np.repeat(np.arange(j - i), pc.fill_null(pc.list_value_length(spans), 0).to_numpy())
+                start, end = (np.clip(pc.struct_field(spans.flatten(), k).to_numpy(), 0, size[text]) + offsets[text]
+                              for k in (0, 1))
+                depth = np.bincount(start, minlength=len(data) + 1) - np.bincount(end, minlength=len(data) + 1)
                 gone = np.cumsum(depth[:-1]) > 0
-                runs = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-                left = text[~gone].tobytes()
-                kept.append(left.decode(errors="ignore").encode() if whole_characters else left)
-                counts.append((len(text), int(gone.sum()), runs))
-            columns = [pa.array(c, pa.int64()) for c in (zip(*counts, strict=True) if counts else ([], [], []))]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in others), pa.array(kept, pa.binary()), *columns],
-                [*others, "kept", "n_bytes", "n_removed", "n_spans"])
+                opened = gone & np.diff(gone, prepend=False)
+                texts = offsets[:-1][size > 0]
+                opened[texts] = gone[texts]
+                removed, runs = (np.concatenate(([0], np.cumsum(x)))[offsets] for x in (gone, opened))
+                left = data[~gone].tobytes()
+                kept = [left[a:b] for a, b in pairwise((offsets - removed).tolist())]
+                if whole_characters:
+                    kept = [x.decode(errors="ignore").encode() for x in kept]
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(c).slice(i, j - i) for c in others), pa.array(kept, pa.binary()),
+                     *(pa.array(x) for x in (size, np.diff(removed), np.diff(runs)))],
+                    [*others, "kept", "n_bytes", "n_removed", "n_spans"])
 
     made = ("text", "kept", "n_bytes", "n_removed", "n_spans")
     others = [c for c in docs.columns if c not in made]

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkrec.llm.linear import bucket_of_five, collect_features, fit, score_texts
+from sparkrec.session import saved
 from sparkrec.sources.tables import table_path
 
 #: Terms of one kind replace each other: English, German, French and Spanish.
@@ -73,7 +74,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000,
     Without labelled documents, and with empty tables, every text scores one half.
     """
     sample = labelled_sample(docs, labels, max_rows)
-    found = collect_features(with_swapped_terms(sample, terms), ["text", "swapped"], ["toxic"])
+    # saved in between: two Python steps in one stage would keep twice as many Python workers in memory
+    swapped = saved(with_swapped_terms(sample, terms), "swapped-terms")
+    found = collect_features(swapped, ["text", "swapped"], ["toxic"])
     changed = [r for r in found if r.swapped]
     return fit([r.text for r in found], np.array([float(r.toxic > 0) for r in found]),
                ([r.text for r in changed], [r.swapped for r in changed]))

@@ -69,6 +69,17 @@ def test_repeats_split_over_groups_of_contexts(docs, monkeypatch):
     assert {r.doc_id: bytes(r.kept) for r in repeats.remove_repeats(docs).collect()} == whole
 
 
+def test_a_shared_passage_gives_few_spans(spark):
+    """Made-up texts hold one passage in other surroundings: repeats are runs, not single windows."""
+    draw = random.Random(8)
+    passage, *around = ("".join(draw.choices("abcdefgh", k=300)) for _ in range(13))
+    rows = [(i, a + passage + b) for i, (a, b) in enumerate(zip(around[::2], around[1::2], strict=True))]
+    contexts = sum(len(repeats.anchors(np.frombuffer(t.encode(), np.uint8), np.array([0, len(t)]))[0]) for _, t in rows)
+    found = repeats.repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found} == {1, 2, 3, 4, 5}
+    assert len(found) <= contexts
+
+
 def test_suffixes_sort_as_bytes_do():
     data = b"banana bandana banana ban"
     start = np.arange(len(data))
