@@ -7,10 +7,13 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from sparkrec.llm import bpe, collocations, ranked_search
 from sparkrec.llm.doublearray import ROOT, DoubleArray, advance, path_symbols
+from sparkrec.session import saved, small_batches
 
 SCHEMA = "doc_id long, text string, lang string, ids string, n long, score string"
 TERM = re.compile("[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
@@ -176,3 +179,17 @@ def test_empty_tables_give_no_rows(spark, docs, tokenizer):
                    ranked_search.ranked_documents(empty, queries),
                    ranked_search.ranked_documents(docs, queries.filter("query_id > 1"))):
         assert result.count() == 0
+
+
+def test_small_batches_bound_what_python_holds(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["n"])
+
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    rows = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("x"), 100_000).alias("text"))
+    with small_batches(spark, "500k"):
+        found = saved(rows.mapInArrow(sizes, "n long"), "sizes").collect()
+    assert max(r.n for r in found) < 1_000_000
+    assert spark.conf.get(name) == before
