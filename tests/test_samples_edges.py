@@ -117,3 +117,10 @@ def test_repeated_rows_are_kept(spark):
     assert out.count() == 2
     assert sorted(r.user_rating_count for r in out.collect()) == [2, 3]
     assert out.where(F.col("item_rating_count") != 4).count() == 0
+
+
+def test_ratings_carry_genres_as_one_string(spark):
+    movies = spark.createDataFrame([(1, "A (2001)", "Drama|War")], "item_id long, title string, genres string")
+    stats = S.item_stats(spark.createDataFrame([(1, 4.0)], "item_id long, rating double"))
+    row = S.item_dimension(movies, stats).first()
+    assert (row._genres, row.item_genre_1, row.item_genre_2, row.item_genre_3) == ("Drama|War", "Drama", "War", None)
